@@ -16,11 +16,12 @@ from retailstar.functions.text import (
     number_from_text,
     strip,
     title,
+    whole_number,
     whole_number_from_text,
 )
 
 __all__ = [
     "MONEY", "MONEY_SUM", "NULL_MARKERS", "div_round", "mean_of", "money_sum",
     "null_markers_to_null", "number_from_text", "percent", "ratio", "revenue",
-    "strip", "title", "whole_number_from_text",
+    "strip", "title", "whole_number", "whole_number_from_text",
 ]

@@ -21,7 +21,13 @@ NULL_MARKERS = (
 # fraction (or a bare fraction), and an optional exponent.
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-_EDGE_SPACE = r"(?U)^\s+|\s+\z"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
 
 
@@ -33,9 +39,10 @@ def null_markers_to_null(c: Column) -> Column:
 def strip(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (spaces, tabs, newlines).
 
-    ``trim`` only removes spaces, so a regular expression is used instead.
+    ``trim`` without a character set only removes spaces; ``btrim`` with the
+    white-space set does the job without a regular expression.
     """
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def title(c: Column) -> Column:
@@ -60,11 +67,23 @@ def number_from_text(c: Column, data_type: str = "decimal(10,2)") -> Column:
     Casting to a decimal rounds half away from zero; a value that does not fit
     the type gives NULL.
     """
-    t = strip(c)
+    return decimal_from_stripped(strip(c), data_type)
+
+
+def decimal_from_stripped(t: Column, data_type: str = "decimal(10,2)") -> Column:
+    """``number_from_text`` for text that is already stripped."""
     return F.when(is_decimal_text(t), t.try_cast(data_type))
 
 
-def whole_number_from_text(c: Column, data_type: str = "int") -> Column:
-    """Parse a whole number held as text: ``2`` and ``2.0`` give 2; fractions give NULL."""
-    d = number_from_text(c, "decimal(38,18)")
+def whole_number(d: Column, data_type: str = "int") -> Column:
+    """A decimal that is whole (``2.0``) as ``data_type``; fractions and overflow give NULL."""
     return F.when(d == F.floor(d), d.try_cast(data_type))
+
+
+def whole_number_from_text(c: Column, data_type: str = "int") -> Column:
+    """Parse a whole number held as text: ``2`` and ``2.0`` give 2; fractions give NULL.
+
+    In bulk cleaning, parse with ``number_from_text`` in one projection and
+    apply ``whole_number`` in the next, so the text is parsed once.
+    """
+    return whole_number(number_from_text(c, "decimal(38,18)"), data_type)

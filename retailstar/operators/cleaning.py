@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.functions.text import number_from_text, strip, title, whole_number_from_text
+from retailstar.functions.text import number_from_text, strip, title, whole_number
 
 MONEY = "decimal(10,2)"
 
@@ -43,10 +43,15 @@ def clean_products(df: DataFrame) -> DataFrame:
 
 
 def clean_order_lines(df: DataFrame) -> DataFrame:
-    """Parse quantity and charges, normalise status, keep lines with a positive whole quantity."""
+    """Parse quantity and charges, normalise status, keep lines with a positive whole quantity.
+
+    The quantity is parsed to a decimal in one projection and checked for a
+    whole value in the next, so each text is parsed once.
+    """
     return (
-        df.withColumns({
-            "quantity": whole_number_from_text(F.col("quantity"), "int"),
+        df.withColumn("quantity", number_from_text(F.col("quantity"), "decimal(38,18)"))
+        .withColumns({
+            "quantity": whole_number(F.col("quantity"), "int"),
             "order_status": F.lower(strip(F.col("order_status"))),
             "shipping_cost": number_from_text(F.col("shipping_cost"), MONEY),
             "tax_amount": number_from_text(F.col("tax_amount"), MONEY),

@@ -31,6 +31,7 @@ def local_session(cores: int | str = "*", app: str = "retailstar",
     builder = (
         SparkSession.builder.master(f"local[{cores}]").appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(n))
         .config("spark.driver.memory", "8g")
     )

@@ -32,6 +32,20 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame, min_partitions: int, key: str) -> DataFrame:
+    """Spread a scan that yields fewer than ``min_partitions`` splits over more tasks.
+
+    A feed landed as a few large row groups would otherwise be cleaned by a
+    few tasks while the rest of the cluster idles. Rows are hash-partitioned
+    on the feed's id column (round-robin would sort every row first to stay
+    repeatable). Scans that already have enough splits are left alone, so
+    large feeds pay no extra shuffle.
+    """
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions, key)
+    return df
+
+
 def read_feed(spark: SparkSession, entity: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one landed feed (``customers``, ``order_lines``, ...) from ``path``.
 
@@ -56,7 +70,8 @@ def read_feed(spark: SparkSession, entity: str, path: str, fmt: str = "parquet")
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             raise FileNotFoundError(f"feed {entity!r} is missing at {path}") from e
         raise
-    return _conform(raw, schema)
+    key = schema.fields[0].name
+    return _conform(spread(raw, spark.sparkContext.defaultParallelism, key), schema)
 
 
 @dataclass(frozen=True)
