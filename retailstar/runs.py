@@ -491,3 +491,14 @@ def load_lineage(spark: SparkSession, root: str) -> DataFrame:
     fact = fact_rows(clean["orders"], clean["payments"], s.dim_customers, s.dim_products,
                      CALENDAR, lineage=True)
     return lineage(raw, clean, fact)
+
+
+def customer_dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids whose rows in their newest landing file disagree on dimension attributes.
+
+    The dimension keeps one of those rows (the greatest); this report lists the
+    ids so the choice can be reviewed: customer_id, source_file, variants.
+    """
+    from retailstar.operators.dimensions import CUSTOMER_ATTRS, conflicting_keys
+
+    return conflicting_keys(cleaned(spark, root, "customers"), "customer_id", CUSTOMER_ATTRS)
