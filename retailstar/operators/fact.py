@@ -10,7 +10,8 @@ before the payment join, so they never see fan-out rows; adaptive execution
 turns them into broadcast joins when a dimension is small and splits skewed
 partitions (one account can hold a tenth of all lines) when it is not. Date
 keys are day numbers computed from the calendar, so they need no join. The
-only large shuffle is the order-id join of lines and payments.
+large shuffles are the order-id join of lines and payments and, for the
+stored fact, one layout by order month before the keys are numbered.
 """
 
 from __future__ import annotations
@@ -72,15 +73,32 @@ def fact_rows(clean_lines: DataFrame, clean_payments: DataFrame, dim_customers:
     return joined.select(*out)
 
 
+def by_order_month(rows: DataFrame, partitions: int, months: int) -> DataFrame:
+    """Lay fact rows out by order month before numbering and writing.
+
+    Rows are hash-partitioned on (order_month, a salt from order_id), with
+    enough salt values that the calendar's months fill the partitions. Each
+    task then holds a few months, so a month-partitioned write makes few large
+    files instead of one small file per task and month, and a month holding a
+    third of all rows is still spread over ``partitions / months`` tasks.
+    """
+    salts = max(1, partitions // max(1, months))
+    salt = F.pmod(F.xxhash64("order_id"), F.lit(salts))
+    return rows.repartition(partitions, "order_month", salt)
+
+
 def fact_sales(clean_lines: DataFrame, clean_payments: DataFrame, dim_customers: DataFrame,
                dim_products: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The sales fact with ``sales_key`` (distinct values 1..N) and ``order_month``.
 
-    Keys are numbered after a checkpoint of the keyless fact, so they are
-    repeatable for the same input and survive lost executors.
+    The rows are laid out by order month, then numbered after a checkpoint, so
+    the keys are repeatable for the same input and settings and survive lost
+    executors.
     """
     rows = fact_rows(clean_lines, clean_payments, dim_customers, dim_products, calendar)
-    keyed = dense_keys(rows, "sales_key")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = (calendar.end.year - calendar.start.year) * 12 + calendar.end.month - calendar.start.month + 1
+    keyed = dense_keys(by_order_month(rows, partitions, months), "sales_key")
     return keyed.select(*FACT_COLUMNS, "order_month")
 
 

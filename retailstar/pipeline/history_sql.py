@@ -8,9 +8,9 @@ LATEST_RUN_SQL = """
 SELECT job_name, count(*) AS runs,
        arg_max(run_id, (started_at, run_id)) AS latest_run_id,
        max(started_at) AS latest_started_at,
-       arg_max(finished_at, (started_at, run_id)) AS latest_finished_at,
-       arg_max(status, (started_at, run_id)) AS latest_status,
-       arg_max(quality_score, (started_at, run_id)) AS latest_quality_score
+       arg_max_null(finished_at, (started_at, run_id)) AS latest_finished_at,
+       arg_max_null(status, (started_at, run_id)) AS latest_status,
+       arg_max_null(quality_score, (started_at, run_id)) AS latest_quality_score
 FROM etl_runs GROUP BY job_name"""
 
 ERROR_SUMMARY_SQL = """
