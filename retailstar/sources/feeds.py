@@ -61,7 +61,6 @@ def read_feed(spark: SparkSession, entity: str, path: str, fmt: str = "parquet")
             text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields
                                       if f.name not in ("source_file",)])
             raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-                   .option("nullValue", None).option("emptyValue", "")
                    .schema(text_schema).csv(path)
                    .withColumn("source_file", F.col("_metadata.file_path")))
         else:
