@@ -134,14 +134,19 @@ def error_summary(errors: DataFrame) -> DataFrame:
     )
 
 
-def load_lineage(raw: dict[str, DataFrame], clean: dict[str, DataFrame],
-                 fact_with_lineage: DataFrame) -> DataFrame:
+def load_lineage(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
     """Per landed file of each feed: rows read, rows kept by cleaning, and fact rows produced.
 
-    ``raw`` and ``clean`` map feed labels to feeds carrying ``source_file``;
-    the fact must carry ``line_source_file`` and ``payment_source_file``.
-    Everything is counted per file and combined by one union and aggregate.
+    ``raw`` and ``clean`` map feed labels (customers, products, orders,
+    payments) to feeds carrying ``source_file``. A cleaned line makes one fact
+    row per payment of its order (one when there is none), and a payment makes
+    one per cleaned line of its order, so fact rows are counted from per-order
+    line and payment counts without building the fan-out join. Everything is
+    counted per file and combined by one union and aggregate.
     """
+    lines, pays = clean["orders"], clean["payments"]
+    pays_per_order = pays.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
+    lines_per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
     parts = []
     for label, df in raw.items():
         parts.append(df.groupBy("source_file").count()
@@ -149,10 +154,12 @@ def load_lineage(raw: dict[str, DataFrame], clean: dict[str, DataFrame],
     for label, df in clean.items():
         parts.append(df.groupBy("source_file").count()
                      .select(F.lit(label).alias("source"), "source_file", F.lit("kept").alias("m"), "count"))
-    for label, col in (("orders", "line_source_file"), ("payments", "payment_source_file")):
-        parts.append(fact_with_lineage.filter(F.col(col).isNotNull()).groupBy(col).count()
-                     .select(F.lit(label).alias("source"), F.col(col).alias("source_file"),
-                             F.lit("fact").alias("m"), "count"))
+    line_facts = (lines.select("order_id", "source_file").join(pays_per_order, "order_id", "left")
+                  .groupBy("source_file").agg(F.sum(F.coalesce(F.col("k"), F.lit(1))).alias("count")))
+    pay_facts = (pays.select("order_id", "source_file").join(lines_per_order, "order_id")
+                 .groupBy("source_file").agg(F.sum("k").alias("count")))
+    parts.append(line_facts.select(F.lit("orders").alias("source"), "source_file", F.lit("fact").alias("m"), "count"))
+    parts.append(pay_facts.select(F.lit("payments").alias("source"), "source_file", F.lit("fact").alias("m"), "count"))
     rows = union_all(parts)
     agg = rows.groupBy("source", "source_file").agg(
         F.sum(F.when(F.col("m") == "read", F.col("count"))).alias("rows_read"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning
 from retailstar.operators.dimensions import Calendar, customer_dimension, date_dimension, product_dimension
-from retailstar.operators.fact import Star, fact_rows, fact_sales
+from retailstar.operators.fact import Star, fact_sales
 from retailstar.pipeline import history
 from retailstar.quality import checks
 from retailstar.schemas import FEED_LABELS
@@ -221,10 +221,8 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
             _attempt(log, "run_data_quality_checks", warehouse_audit, retries, retry_delay)
 
             def lineage():
-                fact = fact_rows(result.clean["order_lines"], result.clean["payments"],
-                                 result.star.dim_customers, result.star.dim_products, calendar, lineage=True)
                 history.load_lineage({FEED_LABELS[k]: v for k, v in result.raw.items()},
-                                     {FEED_LABELS[k]: v for k, v in result.clean.items()}, fact) \
+                                     {FEED_LABELS[k]: v for k, v in result.clean.items()}) \
                     .write.mode("append").parquet(f"{history_path}/lineage")
             _attempt(log, "generate_data_lineage", lineage, retries, retry_delay)
             log.add("send_success_notification", "success", 1, dt.datetime.now(),

@@ -480,17 +480,13 @@ def error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_lineage(spark: SparkSession, root: str) -> DataFrame:
-    from retailstar.operators.fact import fact_rows
     from retailstar.pipeline.history import load_lineage as lineage
     from retailstar.schemas import FEED_LABELS
 
     f = feeds(spark, root)
     raw = {FEED_LABELS[n]: f.read(n) for n in FEED_LABELS}
     clean = {FEED_LABELS[n]: cleaning.CLEANERS[n](f.read(n)) for n in FEED_LABELS}
-    s = star(spark, root)
-    fact = fact_rows(clean["orders"], clean["payments"], s.dim_customers, s.dim_products,
-                     CALENDAR, lineage=True)
-    return lineage(raw, clean, fact)
+    return lineage(raw, clean)
 
 
 def customer_dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
