@@ -33,44 +33,86 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_rows(clean_lines: DataFrame, clean_payments: DataFrame, dim_customers: DataFrame,
-              dim_products: DataFrame, calendar: Calendar = Calendar(),
-              lineage: bool = False) -> DataFrame:
-    """The fact without ``sales_key``, plus ``order_month`` (yyyymm of the order date).
+def attach_payments(lines: DataFrame, payments: DataFrame, lineage: bool = False) -> DataFrame:
+    """Left-join each line to every cleaned payment of its order (payment fan-out).
 
-    With ``lineage`` the landing files of the line and of the payment are kept
-    as ``line_source_file`` and ``payment_source_file``.
+    Adds payment_date, payment_amount, transaction_fee, payment_method and
+    payment_status; a line without payments keeps one row with NULLs.
     """
-    customers = dim_customers.select("customer_id", "customer_key")
-    products = dim_products.select("product_id", "product_key", F.col("price").alias("unit_price"))
-    line_cols = ["order_id", "customer_id", "product_id", "quantity", "order_date", "ship_date",
-                 "delivery_date", "order_status", "shipping_cost", "tax_amount"]
-    if lineage:
-        line_cols.append(F.col("source_file").alias("line_source_file"))
-    lines = (clean_lines.select(*line_cols)
-             .join(customers, "customer_id", "left")
-             .join(products, "product_id", "left"))
-    pay_cols = ["order_id", "payment_date", F.col("amount").alias("payment_amount"),
-                "transaction_fee", "payment_method", "payment_status"]
+    cols = ["order_id", "payment_date", F.col("amount").alias("payment_amount"),
+            "transaction_fee", "payment_method", "payment_status"]
     if lineage:
-        pay_cols.append(F.col("source_file").alias("payment_source_file"))
-    payments = clean_payments.select(*pay_cols)
-    joined = lines.join(payments, "order_id", "left")
+        cols.append(F.col("source_file").alias("payment_source_file"))
+    return lines.join(payments.select(*cols), "order_id", "left")
+
+
+def attach_price(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Add the product's current catalogue price as ``unit_price`` and its ``product_key``.
+
+    An unknown product gives NULLs. The dimension side is a three-column
+    projection with one row per product.
+    """
+    products = dim_products.select("product_id", "product_key", F.col("price").alias("unit_price"))
+    return lines.join(products, "product_id", "left")
+
+
+def lookup_customer_keys(lines: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Add ``customer_key``; an unknown customer keeps the line with a NULL key."""
+    return lines.join(dim_customers.select("customer_id", "customer_key"), "customer_id", "left")
+
+
+def lookup_dimension_keys(lines: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Map customer and product ids to surrogate keys (with the current price)."""
+    return attach_price(lookup_customer_keys(lines, dim_customers), dim_products)
+
+
+DATE_ROLES = {"order_date": "order_date_key", "ship_date": "ship_date_key",
+              "delivery_date": "delivery_date_key", "payment_date": "payment_date_key"}
+
+
+def lookup_date_keys(df: DataFrame, calendar: Calendar = Calendar(), roles: dict = None) -> DataFrame:
+    """Add the calendar's ``date_key`` for each date role; NULL or out-of-calendar dates give NULL.
+
+    Keys are day numbers, so the lookup is arithmetic rather than four joins.
+    """
+    roles = roles or DATE_ROLES
+    return df.withColumns({key: calendar.key(date) for date, key in roles.items() if date in df.columns})
+
+
+def sales_measures(df: DataFrame) -> DataFrame:
+    """Project the fact's columns: total_price = quantity x unit_price, plus order_month."""
     out = [
-        "order_id", "customer_key", "product_key",
-        calendar.key("order_date").alias("order_date_key"),
-        calendar.key("ship_date").alias("ship_date_key"),
-        calendar.key("delivery_date").alias("delivery_date_key"),
-        calendar.key("payment_date").alias("payment_date_key"),
-        "quantity", "unit_price",
+        "order_id", "customer_key", "product_key", "order_date_key", "ship_date_key",
+        "delivery_date_key", "payment_date_key", "quantity", "unit_price",
         (F.col("quantity") * F.col("unit_price")).try_cast("decimal(10,2)").alias("total_price"),
         "shipping_cost", "tax_amount", "payment_amount", "transaction_fee",
         "order_status", "payment_method", "payment_status",
         (F.year("order_date") * 100 + F.month("order_date")).alias("order_month"),
     ]
+    out += [c for c in ("line_source_file", "payment_source_file") if c in df.columns]
+    return df.select(*out)
+
+
+def fact_rows(clean_lines: DataFrame, clean_payments: DataFrame, dim_customers: DataFrame,
+              dim_products: DataFrame, calendar: Calendar = Calendar(),
+              lineage: bool = False) -> DataFrame:
+    """The fact without ``sales_key``, plus ``order_month`` (yyyymm of the order date).
+
+    Dimension keys are looked up before the payment join, so those joins never
+    see fan-out rows. With ``lineage`` the landing files of the line and of the
+    payment are kept as ``line_source_file`` and ``payment_source_file``.
+    """
+    line_cols = ["order_id", "customer_id", "product_id", "quantity", "order_date", "ship_date",
+                 "delivery_date", "order_status", "shipping_cost", "tax_amount"]
     if lineage:
-        out += ["line_source_file", "payment_source_file"]
-    return joined.select(*out)
+        line_cols.append(F.col("source_file").alias("line_source_file"))
+    return (
+        clean_lines.select(*line_cols)
+        .transform(lookup_dimension_keys, dim_customers, dim_products)
+        .transform(attach_payments, clean_payments, lineage)
+        .transform(lookup_date_keys, calendar)
+        .transform(sales_measures)
+    )
 
 
 def by_order_month(rows: DataFrame, partitions: int, months: int) -> DataFrame:
@@ -150,6 +192,24 @@ def build_star(clean_customers: DataFrame, clean_products: DataFrame, clean_line
                 dim_p_full.select("product_id", "supplier_id"))
 
 
+def star_join(star: Star, dims: tuple = ("customers", "products"), date_role: str | None = "order") -> DataFrame:
+    """The fact inner-joined to the chosen dimensions; rows with a NULL or unknown key drop out.
+
+    ``dims`` picks from ``customers`` and ``products``; ``date_role`` (order,
+    ship, delivery or payment) adds that role's calendar columns with the
+    role as prefix, through a broadcast of the calendar.
+    """
+    f = star.fact_sales
+    if "customers" in dims:
+        f = f.join(star.dim_customers.drop("created_at", "updated_at"), "customer_key")
+    if "products" in dims:
+        f = f.join(star.dim_products.drop("created_at", "updated_at"), "product_key")
+    if date_role:
+        d = star.dates(prefix=f"{date_role}_").drop(f"{date_role}_created_at")
+        f = f.join(d, f[f"{date_role}_date_key"] == d[f"{date_role}_date_key"]).drop(d[f"{date_role}_date_key"])
+    return f
+
+
 def sales_detail(star: Star) -> DataFrame:
     """Fact lines with customer and product names; rows with a NULL or unknown key drop out."""
     c = star.dim_customers.select("customer_key", "first_name", "last_name")

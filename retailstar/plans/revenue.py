@@ -23,6 +23,24 @@ def delivered(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("order_status") == DELIVERED)
 
 
+def scoped_sales(fact: DataFrame, order_status: str | None = None,
+                 payment_status: str | None = None) -> DataFrame:
+    """The fact rows in a report's scope, with line revenue ``rev`` added.
+
+    A NULL status never matches a requested status.
+    """
+    if order_status is not None:
+        fact = fact.filter(F.col("order_status") == order_status)
+    if payment_status is not None:
+        fact = fact.filter(F.col("payment_status") == payment_status)
+    return fact.withColumn("rev", revenue())
+
+
+def table_preview(df: DataFrame, columns: list[str], n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows of a projection under a given sort order (a top-n, not a full sort)."""
+    return df.orderBy(*order_by).limit(n).select(*columns)
+
+
 def _with_order_month(star: Star, fact: DataFrame) -> DataFrame:
     d = star.dates().select("date_key", "year", "month", "month_name")
     return fact.join(d, fact["order_date_key"] == d["date_key"])

@@ -365,7 +365,7 @@ def _star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def table_preview(spark: SparkSession, root: str) -> DataFrame:
     """The ten customers with the lowest ids, for eyeballing a load."""
     cols = ["customer_id", "first_name", "last_name", "email", "city", "state"]
-    return customer_dimension(spark, root).orderBy("customer_id").limit(10).select(*cols)
+    return revenue_plans.table_preview(customer_dimension(spark, root), cols, 10, ["customer_id"])
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:

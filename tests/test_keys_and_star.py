@@ -102,3 +102,15 @@ def test_monthly_revenue_hand_case(spark):
     (k,) = business_kpis(star).collect()
     # the order dated outside the calendar counts here but not in the monthly report
     assert k.total_revenue == Decimal("428.00") and k.total_orders == 2 and k.total_customers == 2
+
+
+def test_star_join_drops_rows_without_keys(spark):
+    from retailstar.operators.fact import star_join
+    from retailstar.plans.revenue import scoped_sales
+
+    star = _small_star(spark)
+    joined = star_join(star, ("customers", "products"), "order")
+    assert joined.count() == 4  # the line with an unknown customer and undated order drops out
+    assert {"order_month_name", "first_name", "product_id"} <= set(joined.columns)
+    rev = scoped_sales(star.fact_sales, order_status="delivered", payment_status="completed")
+    assert sorted(r.rev for r in rev.collect() if r.rev is not None) == [Decimal("113.00")]
