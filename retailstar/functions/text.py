@@ -31,6 +31,15 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
 
 
+def ntz(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime``, independent of any time zone.
+
+    ``lit(datetime)`` makes a zone-aware timestamp through the Python and
+    session time zones; comparing it with wall-clock columns could shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def null_markers_to_null(c: Column) -> Column:
     """NULL when the text is exactly one of ``NULL_MARKERS``, else unchanged."""
     return F.when(~c.isin(*NULL_MARKERS), c)

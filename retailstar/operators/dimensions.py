@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retailstar.functions.text import ntz
 from retailstar.operators.keys import dense_keys
 
 CUSTOMER_ATTRS = ["first_name", "last_name", "email", "phone", "address", "city", "state",
@@ -76,7 +77,7 @@ def date_dimension(spark: SparkSession, calendar: Calendar = Calendar(),
             F.weekofyear(d).alias("week_of_year"),
             (F.weekday(d) >= 5).alias("is_weekend"),
             F.lit(False).alias("is_holiday"),
-            F.lit(loaded_at).cast("timestamp_ntz").alias("created_at"),
+            ntz(loaded_at).alias("created_at"),
         )
     )
 
@@ -106,7 +107,7 @@ def conflicting_keys(df: DataFrame, key: str, attrs: list[str],
 def _keyed(rows: DataFrame, key: str, key_name: str, attrs: list[str],
            loaded_at: dt.datetime | None, extra: list[str] = ()) -> DataFrame:
     loaded_at = loaded_at or dt.datetime.now()
-    ts = F.lit(loaded_at).cast("timestamp_ntz")
+    ts = ntz(loaded_at)
     keyed = dense_keys(rows, key_name, order_by=[key])
     return keyed.select(key_name, key, *attrs, ts.alias("created_at"), ts.alias("updated_at"),
                         *extra)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.functions.text import ntz
 from retailstar.quality.checks import union_all
 
 # Advice attached to the four known error types of the load.
@@ -82,8 +83,8 @@ def record_run(metrics: DataFrame, history_path: str, started_at: dt.datetime,
     finished_at = dt.datetime.now()
     row = done.select(
         "*",
-        F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
-        F.lit(finished_at).cast("timestamp_ntz").alias("finished_at"),
+        ntz(started_at).alias("started_at"),
+        ntz(finished_at).alias("finished_at"),
         F.lit((finished_at - started_at).total_seconds()).cast("double").alias("duration_seconds"),
     )
     row.write.mode("append").parquet(f"{history_path.rstrip('/')}/runs")

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.functions.text import number_from_text
+from retailstar.functions.text import ntz, number_from_text
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
@@ -365,7 +365,7 @@ def source_freshness(feed_files: DataFrame, as_of: dt.datetime,
                   .agg(F.count(F.lit(1)).alias("file_count"),
                        F.sum("size_bytes").alias("total_bytes"),
                        F.max("modified_at").alias("newest_modified_at")))
-    limit = F.lit(as_of - max_age).cast("timestamp_ntz")
+    limit = ntz(as_of - max_age)
     j = wanted.join(F.broadcast(per_source) if len(required) < 10_000 else per_source, "source", "left")
     files = F.coalesce("file_count", F.lit(0)).cast("bigint")
     return j.select(
