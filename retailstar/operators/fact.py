@@ -178,10 +178,15 @@ def build_star(clean_customers: DataFrame, clean_products: DataFrame, clean_line
     """Build the star from cleaned feeds (lazily, except for key numbering)."""
     from retailstar.operators.dimensions import customer_dimension, product_dimension
 
+    from retailstar.concurrency import run_together
+
     loaded_at = loaded_at or dt.datetime.now()
     spark = clean_customers.sparkSession
-    dim_c = customer_dimension(clean_customers, loaded_at)
-    dim_p_full = product_dimension(clean_products, loaded_at, with_supplier=True)
+    dims = run_together({
+        "customers": lambda: customer_dimension(clean_customers, loaded_at),
+        "products": lambda: product_dimension(clean_products, loaded_at, with_supplier=True),
+    })
+    dim_c, dim_p_full = dims["customers"], dims["products"]
     dim_p = dim_p_full.drop("supplier_id")
     dim_d = date_dimension(spark, calendar, loaded_at)
     if with_sales_key:

@@ -86,8 +86,13 @@ def build_warehouse(spark: SparkSession, feeds: FeedStore, target: str,
     validate_feeds(raw)
     clean = {name: cleaning.CLEANERS[name](df) for name, df in raw.items()}
 
-    dim_c = customer_dimension(clean["customers"], loaded_at)
-    dim_p_full = product_dimension(clean["products"], loaded_at, with_supplier=True)
+    from retailstar.concurrency import run_together
+
+    dims = run_together({
+        "customers": lambda: customer_dimension(clean["customers"], loaded_at),
+        "products": lambda: product_dimension(clean["products"], loaded_at, with_supplier=True),
+    })
+    dim_c, dim_p_full = dims["customers"], dims["products"]
     dim_p = dim_p_full.drop("supplier_id")
     dim_d = date_dimension(spark, calendar, loaded_at)
     fact = fact_sales(clean["order_lines"], clean["payments"], dim_c, dim_p, calendar)
