@@ -4,7 +4,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from retailstar.operators.inventory import inventory_ledger, inventory_valuation, movements
 from retailstar.operators.versions import latest_versions, merge_batch, table_change_stats, upsert_into, read_current

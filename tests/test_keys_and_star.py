@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from retailstar.operators.dimensions import Calendar, customer_dimension, date_dimension, latest_rows
+from retailstar.operators.dimensions import Calendar, date_dimension, latest_rows
 from retailstar.operators.fact import build_star
 from retailstar.operators.keys import dense_keys
 from retailstar.schemas import feed_schema

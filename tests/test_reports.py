@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from retailstar.operators.dimensions import Calendar, date_dimension
 from retailstar.operators.fact import Star
