@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from retailstar.functions.text import null_markers_to_null
 from retailstar.schemas import feed_schema
@@ -32,6 +32,25 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+LANDING_COLUMNS = ("source_file", "ingested_at")
+
+
+def csv_text_schema(schema: StructType) -> StructType:
+    """The columns a landed CSV file holds, all as text (landing columns come from the file)."""
+    return StructType([StructField(f.name, StringType(), True) for f in schema.fields
+                       if f.name not in LANDING_COLUMNS])
+
+
+def with_file_metadata(raw: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``source_file`` (the file's path) and, where the feed has it, ``ingested_at``
+    (the file's modification time) from the file source's metadata."""
+    names = schema.fieldNames()
+    out = raw.withColumn("source_file", F.col("_metadata.file_path"))
+    if "ingested_at" in names:
+        out = out.withColumn("ingested_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    return out
+
+
 def spread(df: DataFrame, min_partitions: int, key: str) -> DataFrame:
     """Spread a scan that yields fewer than ``min_partitions`` splits over more tasks.
 
@@ -41,7 +60,11 @@ def spread(df: DataFrame, min_partitions: int, key: str) -> DataFrame:
     repeatable). Scans that already have enough splits are left alone, so
     large feeds pay no extra shuffle.
     """
-    if df.rdd.getNumPartitions() < min_partitions:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep the scan as it is
+    if splits < min_partitions:
         return df.repartition(min_partitions, key)
     return df
 
@@ -58,11 +81,8 @@ def read_feed(spark: SparkSession, entity: str, path: str, fmt: str = "parquet")
         if fmt == "parquet":
             raw = spark.read.parquet(path)
         elif fmt == "csv":
-            text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields
-                                      if f.name not in ("source_file",)])
-            raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-                   .schema(text_schema).csv(path)
-                   .withColumn("source_file", F.col("_metadata.file_path")))
+            raw = with_file_metadata(spark.read.option("header", True).option("mode", "PERMISSIVE")
+                                     .schema(csv_text_schema(schema)).csv(path), schema)
         else:
             raise ValueError(f"unsupported feed format {fmt!r}")
     except AnalysisException as e:

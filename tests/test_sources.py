@@ -71,3 +71,27 @@ def test_sql_errors_raise(spark, data_dir):
     assert n > 0
     with pytest.raises(Exception):
         sql_query(spark, star, "SELECT no_such_column FROM fact_sales").collect()
+
+
+def test_csv_landing_streams_once_per_file(spark, scratch):
+    from retailstar.operators.cleaning import clean_payments
+    from retailstar.streaming.ingest import run_to_completion, stream_ingest
+
+    header = ["payment_id", "order_id", "payment_method", "payment_status", "payment_date", "amount",
+              "transaction_fee", "payment_processor", "currency", "exchange_rate"]
+    write_csv(f"{scratch}/landing/day1/p1.csv", header, [
+        ["1", "10", " PayPal", "completed", "2024-01-02", "12.50", "0.40", "x", "USD", "1.0"],
+        ["2", "11", "paypal", "failed", "2024-01-02", "0.00", "0", "x", "USD", "1.0"]])
+    args = ("payments", f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ckpt", "csv")
+    run_to_completion(stream_ingest(spark, *args))
+    write_csv(f"{scratch}/landing/day2/p2.csv", header, [
+        ["3", "12", "debit_card", "completed", "2024-01-03", "$5", "0.10", "x", "USD", "1.0"],
+        ["4", "13", "debit_card", "completed", "2024-01-03", "7", "0.10", "x", "USD", "1.0"]])
+    run_to_completion(stream_ingest(spark, *args))
+    run_to_completion(stream_ingest(spark, *args))
+    got = {r.payment_id: r for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert sorted(got) == [1, 4]
+    assert got[1].payment_method == "paypal" and got[1].source_file.endswith("p1.csv")
+    assert got[4].ingested_at is not None
+    batch = clean_payments(read_feed(spark, "payments", f"{scratch}/landing/*", fmt="csv"))
+    assert sorted(r.payment_id for r in batch.collect()) == [1, 4]
