@@ -192,9 +192,10 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
     """The scheduled daily job; returns one row per step with status, attempts and times.
 
     Steps: source freshness (missing sources fail the run, stale ones only
-    warn), source audit (critical issues fail it), warehouse build, warehouse
-    audit (critical issues fail it), lineage and the run record. Later steps
-    are skipped once one fails. Only one run holds ``<target>/_RUNNING``.
+    warn), source audit (critical issues fail it), warehouse build (a failed
+    quality gate fails it after its score is recorded), warehouse audit
+    (critical issues fail it), lineage and the run record. Later steps are
+    skipped once one fails. Only one run holds ``<target>/_RUNNING``.
     """
     run_id = run_id if run_id is not None else int(time.time())
     log = StepLog()
@@ -214,9 +215,15 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
                     feeds.read("customers"), feeds.read("products"), feeds.read("order_lines")))
             _attempt(log, "validate_source_data", audit, retries, retry_delay)
 
-            result = _attempt(log, "run_etl_pipeline",
-                              lambda: build_warehouse(spark, feeds, target, calendar, run_id, history_path),
-                              retries, retry_delay)
+            def build():
+                res = build_warehouse(spark, feeds, target, calendar, run_id, history_path)
+                if not res.published:
+                    # the score is already in the run history; the run stops here
+                    raise checks.QualityError(
+                        f"quality gate failed ({res.score['passed']} of {res.score['total']} checks passed); "
+                        "the previous star stays published")
+                return res
+            result = _attempt(log, "run_etl_pipeline", build, retries, retry_delay)
 
             def warehouse_audit():
                 row = checks.warehouse_audit(result.star.tables()).first()
