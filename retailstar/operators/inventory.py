@@ -7,13 +7,11 @@ lower-case, warehouses upper-case).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.text import number_from_text, strip
-
-MOVEMENT_SIGN = {"stock_in": 1, "stock_out": -1, "stock_adjustment": 1}
-
+from retailstar.operators.running import running_total
 
 def movements(raw: DataFrame) -> DataFrame:
     """One row per movement id with normalised type and warehouse and ``signed_quantity``.
@@ -38,28 +36,14 @@ def movements(raw: DataFrame) -> DataFrame:
 def inventory_ledger(raw: DataFrame) -> DataFrame:
     """Signed movements with running stock per product and warehouse, in (date, id) order.
 
-    A running sum over one product's whole history would put a hot product in
-    one task. The sum is split at day boundaries instead: a window within each
-    (product, warehouse, day) gives the running total inside the day, a
-    grouped sum gives each day's total, and a window over the day totals (one
-    row per active day) gives the stock carried into each day.
+    The running sum is computed by ``running_total``, which range-partitions
+    the movements so a product holding most of them is spread over many tasks.
     """
     m = movements(raw)
     keys = ["product_id", "warehouse_location"]
-    qty = F.coalesce(F.col("signed_quantity"), F.lit(0)).cast("bigint")
-    within_day = Window.partitionBy(*keys, "movement_date").orderBy("movement_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = m.withColumn("_in_day", F.sum(qty).over(within_day))
-    days = m.groupBy(*keys, "movement_date").agg(F.sum(qty).alias("_day_total"))
-    before = Window.partitionBy(*keys).orderBy("movement_date") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select(*keys, "movement_date",
-                          F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_carried"))
-    return (
-        lines.join(carried, keys + ["movement_date"])
-        .select("movement_id", "product_id", "warehouse_location", "movement_date", "movement_type",
-                "signed_quantity", (F.col("_carried") + F.col("_in_day")).cast("bigint").alias("running_stock"))
-    )
+    out = running_total(m, keys, ["movement_date", "movement_id"], "signed_quantity", "running_stock")
+    return out.select("movement_id", "product_id", "warehouse_location", "movement_date", "movement_type",
+                      "signed_quantity", "running_stock")
 
 
 def inventory_valuation(raw: DataFrame) -> DataFrame:

@@ -78,3 +78,17 @@ def test_change_stats_against_brute_force(spark):
     assert (r.inserts, r.updates, r.deletes, r.live_rows) == (1, 1, 0, 4)
     (r,) = table_change_stats(after, before).collect()
     assert (r.inserts, r.updates, r.deletes, r.live_rows) == (0, 1, 1, 3)
+
+
+def test_running_total_splits_a_hot_key(spark):
+    from retailstar.operators.running import running_total
+
+    # one key holds most rows, all on one day
+    rows = [(1, 0, i, (i % 7) - 2) for i in range(3000)] + [(2, 0, i, 1) for i in range(50)] + [(3, 0, 0, None)]
+    df = spark.createDataFrame(rows, "k long, d int, id long, v int")
+    got = {(r.k, r.id): r.total for r in running_total(df, ["k"], ["d", "id"], "v", "total", slices=6).collect()}
+    expect, run = {}, {}
+    for k, d, i, v in sorted(rows):
+        run[k] = run.get(k, 0) + (v or 0)
+        expect[(k, i)] = run[k]
+    assert got == expect
