@@ -499,3 +499,14 @@ def customer_dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
     from retailstar.operators.dimensions import CUSTOMER_ATTRS, conflicting_keys
 
     return conflicting_keys(cleaned(spark, root, "customers"), "customer_id", CUSTOMER_ATTRS)
+
+
+def product_dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Product ids whose newest catalogue rows disagree on dimension attributes or supplier.
+
+    product_id, source_file, variants: the rows behind a product's current
+    price and cost that need review.
+    """
+    from retailstar.operators.dimensions import PRODUCT_ATTRS, conflicting_keys
+
+    return conflicting_keys(cleaned(spark, root, "products"), "product_id", PRODUCT_ATTRS + ["supplier_id"])

@@ -44,6 +44,19 @@ def test_conflicts_list_ids_whose_newest_rows_disagree(spark):
     assert got == [(1, "b", 2), (3, "b", 2)]
 
 
+def test_product_conflicts_include_the_supplier(spark, data_dir):
+    from retailstar.operators.dimensions import PRODUCT_ATTRS
+
+    cols = ["product_id", "source_file"] + PRODUCT_ATTRS + ["supplier_id"]
+    types = {"product_id": "long", "supplier_id": "long", "created_date": "date", "price": "decimal(10,2)",
+             "cost": "decimal(10,2)", "weight_kg": "decimal(8,3)"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in cols)
+    rows = [tuple({"product_id": 1, "source_file": "b", "supplier_id": s}.get(c) for c in cols) for s in (7, 8)]
+    got = [(r.product_id, r.variants) for r in
+           conflicting_keys(spark.createDataFrame(rows, schema), "product_id", PRODUCT_ATTRS + ["supplier_id"]).collect()]
+    assert got == [(1, 2)]
+
+
 def test_star_tables_round_trip(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     got = {r.table_name: r for r in runs.create_star_tables(spark, root).collect()}
