@@ -34,6 +34,11 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 LANDING_COLUMNS = ("source_file", "ingested_at")
 
+# A scan is spread only when it has fewer splits than this (or than the
+# cluster's default parallelism, if smaller): feeds large enough to matter
+# already arrive in many splits and are cleaned where they are read.
+SPREAD_LIMIT = 64
+
 
 def csv_text_schema(schema: StructType) -> StructType:
     """The columns a landed CSV file holds, all as text (landing columns come from the file)."""
@@ -90,7 +95,7 @@ def read_feed(spark: SparkSession, entity: str, path: str, fmt: str = "parquet")
             raise FileNotFoundError(f"feed {entity!r} is missing at {path}") from e
         raise
     key = schema.fields[0].name
-    return _conform(spread(raw, spark.sparkContext.defaultParallelism, key), schema)
+    return _conform(spread(raw, min(spark.sparkContext.defaultParallelism, SPREAD_LIMIT), key), schema)
 
 
 @dataclass(frozen=True)
