@@ -33,10 +33,12 @@ CALENDAR = Calendar(dt.date(2023, 1, 1), dt.date(2024, 12, 31))
 
 
 def feeds(spark: SparkSession, root: str) -> FeedStore:
+    """The landed feeds under ``root``."""
     return FeedStore(spark, root)
 
 
 def cleaned(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """One landed feed, cleaned."""
     return cleaning.CLEANERS[entity](feeds(spark, root).read(entity))
 
 
@@ -57,154 +59,213 @@ def read_source_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with trimmed, title-cased names, lower-case emails, upper-case states and
+    digit-and-hyphen phones; no row dropped.
+    """
     return cleaned(spark, root, "customers")
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product catalogue with price, cost and weight parsed from text and trimmed, title-cased
+    categories; no row dropped.
+    """
     return cleaned(spark, root, "products")
 
 
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with quantity and charges parsed and status normalised; only positive whole
+    quantities kept.
+    """
     return cleaned(spark, root, "order_lines")
 
 
 def clean_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments with amount and fee parsed and method and status normalised; only positive amounts
+    kept.
+    """
     return cleaned(spark, root, "payments")
 
 
 # Dimensions and fact
 
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer id from its newest landing file, keyed by the id's rank, with the load
+    time.
+    """
     return _customer_dimension(cleaned(spark, root, "customers"))
 
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product id with current price and cost, keyed by the id's rank, with the load
+    time.
+    """
     return _product_dimension(cleaned(spark, root, "products"))
 
 
 def supplier_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed, cleaned suppliers, flagged active when their contract covers 2024-12-31."""
     return _supplier_dimension(cleaned(spark, root, "suppliers"), as_of=dt.date(2024, 12, 31))
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact: one row per order line and payment of its order, with surrogate and date
+    keys.
+    """
     from retailstar.operators.fact import FACT_COLUMNS
 
     return star(spark, root, with_sales_key=True).fact_sales.select(*FACT_COLUMNS)
 
 
 def sales_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines with customer and product names (rows without both keys drop out)."""
     return _sales_detail(star(spark, root, with_sales_key=True))
 
 
 # Revenue reports
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue per order month: orders, gross, shipping, tax and total revenue, mean line
+    value, lines.
+    """
     return revenue_plans.monthly_revenue(star(spark, root))
 
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue per order month with the previous listed month and the growth rate."""
     return revenue_plans.revenue_growth(star(spark, root))
 
 
 def business_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline figures: delivered revenue and orders, all customers, mean delivered
+    line value.
+    """
     return revenue_plans.business_kpis(star(spark, root))
 
 
 def trailing_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue per calendar month from six months before 2024-10-15, zero for months
+    without sales.
+    """
     return revenue_plans.trailing_revenue(star(spark, root), as_of=dt.date(2024, 10, 15), months=6)
 
 
 def month_of_year_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and line revenue per month of the year, all statuses, years pooled."""
     return revenue_plans.month_of_year_revenue(star(spark, root))
 
 
 def orders_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per customer state, all statuses."""
     return revenue_plans.orders_by_state(star(spark, root))
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue per product category, all statuses."""
     return revenue_plans.revenue_by_category(star(spark, root))
 
 
 def fulfillment_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month: lines and mean days from order to shipment and from shipment to delivery."""
     return revenue_plans.fulfillment_times(star(spark, root))
 
 
 # Product reports
 
 def product_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered units, revenue, cost, gross profit and margin per product at current cost."""
     return product_plans.product_profitability(star(spark, root))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the highest delivered line revenue."""
     return product_plans.top_products_by_revenue(star(spark, root), k=10)
 
 
 def top_products_by_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the most delivered units."""
     return product_plans.top_products_by_quantity(star(spark, root), k=10)
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered sales per product category: products, orders, units, revenue and averages."""
     return product_plans.category_performance(star(spark, root))
 
 
 def supplier_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered units, revenue, cost, profit and margin per supplier of the sold products."""
     return product_plans.supplier_profitability(star(spark, root), supplier_dimension(spark, root))
 
 
 # Customer reports
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: delivered orders, items, lifetime revenue, mean line value, first and last
+    order.
+    """
     return customer_plans.customer_lifetime_value(star(spark, root))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customers segmented by delivered orders and spend, summarised per segment."""
     return customer_plans.customer_segments(star(spark, root), spend=(1000, 500, 200))
 
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers classified one-time, consistent or intermittent by active order months, per class.
+    """
     return customer_plans.customer_retention(star(spark, root))
 
 
 def geographic_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue per customer state and city."""
     return customer_plans.geographic_revenue(star(spark, root))
 
 
 # Payment reports
 
 def payment_method_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment method over all fact rows: orders, amounts, fees and success rate."""
     return payment_plans.payment_method_performance(star(spark, root))
 
 
 def monthly_payment_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Completed payments per payment month and method."""
     return payment_plans.monthly_payment_trends(star(spark, root))
 
 
 def transaction_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Completed payments per method: counts, amounts, fee statistics and effective fee rate."""
     return payment_plans.transaction_fees(star(spark, root))
 
 
 def payment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Completed payments banded by amount, with each band's share of all completed rows."""
     return payment_plans.payment_distribution(star(spark, root), edges=(100, 300, 500, 1000))
 
 
 def daily_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment day: orders, amount, successful and failed payments and success rate."""
     return payment_plans.daily_payments(star(spark, root))
 
 
 def payment_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles, median, 95th and 99th percentiles of completed payment amounts per
+    method.
+    """
     return payment_plans.payment_amount_quantiles(cleaned(spark, root, "payments"))
 
 
 # Inventory
 
 def inventory_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Signed stock movements with running stock per product and warehouse."""
     from retailstar.operators.inventory import inventory_ledger as ledger
 
     return ledger(feeds(spark, root).read("inventory_movements"))
 
 
 def inventory_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Units and cost received, sold, adjusted and on hand per product and warehouse."""
     from retailstar.operators.inventory import inventory_valuation as valuation
 
     return valuation(feeds(spark, root).read("inventory_movements"))
@@ -253,6 +314,7 @@ def table_change_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer's attributes with validity dates (Type 2)."""
     from retailstar.operators.dimensions import customer_dimension_history as history
 
     return history(cleaned(spark, root, "customers"))
@@ -326,12 +388,16 @@ def ad_hoc_sql(spark: SparkSession, root: str) -> DataFrame:
 # Source checks
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per required source: landed files, bytes, newest modification and MISSING, STALE or FRESH as
+    of 2026-01-01.
+    """
     from retailstar.quality.checks import source_freshness as freshness
 
     return freshness(feeds(spark, root).table("feed_files"), as_of=dt.datetime(2026, 1, 1))
 
 
 def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-load audit of raw customers, products and order lines, with critical issues flagged."""
     from retailstar.quality.checks import source_audit as audit
 
     f = feeds(spark, root)
@@ -339,6 +405,7 @@ def source_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_table(spark: SparkSession, root: str) -> DataFrame:
+    """Null share per column of the order line feed against the 5 percent limit."""
     from retailstar.quality.checks import validate_table as validate
 
     return validate(
@@ -350,6 +417,7 @@ def validate_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Share of whole rows repeating an earlier row, per landed feed."""
     from retailstar.quality.checks import duplicate_rows as dups
 
     f = feeds(spark, root)
@@ -360,6 +428,7 @@ def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 # Star checks
 
 def _star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The star's four tables, with the fact's sales_key."""
     return star(spark, root, with_sales_key=True).tables()
 
 
@@ -370,18 +439,23 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each star table."""
     from retailstar.quality.checks import table_row_counts as counts
 
     return counts(_star_tables(spark, root))
 
 
 def issue_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of four fact issues: NULL customer and product keys, negative quantities, non-
+    positive prices.
+    """
     from retailstar.quality.checks import issue_counts as issues
 
     return issues(star(spark, root).fact_sales)
 
 
 def _expected(spark: SparkSession, root: str) -> dict:
+    """Expected star row counts: the cleaned feeds' rows and the calendar's days."""
     return {"dim_customers": cleaned(spark, root, "customers"),
             "dim_products": cleaned(spark, root, "products"),
             "dim_dates": CALENDAR.days,
@@ -389,18 +463,21 @@ def _expected(spark: SparkSession, root: str) -> dict:
 
 
 def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each star table's row count against its expected count."""
     from retailstar.quality.checks import check_row_counts as counts
 
     return counts(star(spark, root).tables(), _expected(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the required star columns."""
     from retailstar.quality.checks import check_not_null as not_null
 
     return not_null(star(spark, root).tables())
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose customer or product key is NULL or unknown."""
     from retailstar.quality.checks import check_foreign_keys as fks
 
     s = star(spark, root)
@@ -408,42 +485,49 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with a negative quantity or a non-positive unit price."""
     from retailstar.quality.checks import check_ranges as ranges
 
     return ranges(star(spark, root).fact_sales)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated or NULL values in each star table's keys."""
     from retailstar.quality.checks import check_unique_keys as unique
 
     return unique(_star_tables(spark, root))
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The eighteen post-load checks in one result."""
     from retailstar.quality.checks import quality_suite as suite
 
     return suite(star(spark, root).tables(), _expected(spark, root))
 
 
 def quality_score(spark: SparkSession, root: str) -> DataFrame:
+    """Passed checks, score and gate of the post-load checks."""
     from retailstar.quality.checks import quality_score as score
 
     return score(quality_suite(spark, root))
 
 
 def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One-row audit of the star with a critical flag."""
     from retailstar.quality.checks import warehouse_audit as audit
 
     return audit(star(spark, root).tables())
 
 
 def check_business_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows breaking each business rule."""
     from retailstar.quality.checks import check_business_rules as rules
 
     return rules(star(spark, root).fact_sales)
 
 
 def check_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with invalid email, phone or state formats."""
     from retailstar.quality.checks import check_formats as formats
 
     return formats(customer_dimension(spark, root))
@@ -469,18 +553,21 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per job in the run history: number of runs and the newest run."""
     from retailstar.pipeline.history import latest_run as latest
 
     return latest(feeds(spark, root).read("etl_runs"))
 
 
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The error log summarised per error type, with advice for known types."""
     from retailstar.pipeline.history import error_summary as summary
 
     return summary(feeds(spark, root).read("etl_errors"))
 
 
 def load_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file of the sales feeds: rows read, rows kept and fact rows produced."""
     from retailstar.pipeline.history import load_lineage as lineage
     from retailstar.schemas import FEED_LABELS
 
