@@ -446,8 +446,8 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def issue_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of four fact issues: NULL customer and product keys, negative quantities, non-
-    positive prices.
+    """Counts of four fact issues: NULL customer and product keys, negative quantities and
+    non-positive prices.
     """
     from retailstar.quality.checks import issue_counts as issues
 
