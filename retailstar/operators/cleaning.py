@@ -8,7 +8,7 @@ amounts). Cleaning twice equals cleaning once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.text import number_from_text, strip, title, whole_number
@@ -42,8 +42,8 @@ def clean_products(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_order_lines(df: DataFrame) -> DataFrame:
-    """Parse quantity and charges, normalise status, keep lines with a positive whole quantity.
+def parse_order_lines(df: DataFrame) -> DataFrame:
+    """Order lines with quantity and charges parsed and status normalised; no row dropped.
 
     The quantity is parsed to a decimal in one projection and checked for a
     whole value in the next, so each text is parsed once.
@@ -57,21 +57,27 @@ def clean_order_lines(df: DataFrame) -> DataFrame:
             "tax_amount": number_from_text(F.col("tax_amount"), MONEY),
             "discount_amount": number_from_text(F.col("discount_amount"), MONEY),
         })
-        .filter(F.col("quantity") > 0)
     )
 
 
+def clean_order_lines(df: DataFrame) -> DataFrame:
+    """Parse quantity and charges, normalise status, keep lines with a positive whole quantity."""
+    return parse_order_lines(df).filter(keep_rule("order_lines"))
+
+
+def parse_payments(df: DataFrame) -> DataFrame:
+    """Payments with amount and fee parsed and method and status normalised; no row dropped."""
+    return df.withColumns({
+        "payment_method": F.lower(strip(F.col("payment_method"))),
+        "payment_status": F.lower(strip(F.col("payment_status"))),
+        "amount": number_from_text(F.col("amount"), MONEY),
+        "transaction_fee": number_from_text(F.col("transaction_fee"), MONEY),
+    })
+
+
 def clean_payments(df: DataFrame) -> DataFrame:
     """Parse amount and fee, normalise method and status, keep payments with a positive amount."""
-    return (
-        df.withColumns({
-            "payment_method": F.lower(strip(F.col("payment_method"))),
-            "payment_status": F.lower(strip(F.col("payment_status"))),
-            "amount": number_from_text(F.col("amount"), MONEY),
-            "transaction_fee": number_from_text(F.col("transaction_fee"), MONEY),
-        })
-        .filter(F.col("amount") > 0)
-    )
+    return parse_payments(df).filter(keep_rule("payments"))
 
 
 def clean_suppliers(df: DataFrame) -> DataFrame:
@@ -86,6 +92,20 @@ def clean_suppliers(df: DataFrame) -> DataFrame:
     })
 
 
+def keep_rule(entity: str) -> Column:
+    """Which parsed rows cleaning keeps: positive quantities and amounts; other feeds keep all."""
+    rules = {"order_lines": lambda: F.col("quantity") > 0, "payments": lambda: F.col("amount") > 0}
+    return rules.get(entity, lambda: F.lit(True))()
+
+# Parsing without dropping rows, per feed; the cleaner is the parser followed by keep_rule.
+PARSERS = {
+    "customers": clean_customers,
+    "products": clean_products,
+    "order_lines": parse_order_lines,
+    "payments": parse_payments,
+    "suppliers": clean_suppliers,
+}
+
 CLEANERS = {
     "customers": clean_customers,
     "products": clean_products,

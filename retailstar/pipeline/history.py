@@ -135,38 +135,43 @@ def error_summary(errors: DataFrame) -> DataFrame:
     )
 
 
-def load_lineage(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
+def load_lineage(raw: dict[str, DataFrame]) -> DataFrame:
     """Per landed file of each feed: rows read, rows kept by cleaning, and fact rows produced.
 
-    ``raw`` and ``clean`` map feed labels (customers, products, orders,
-    payments) to feeds carrying ``source_file``. A cleaned line makes one fact
-    row per payment of its order (one when there is none), and a payment makes
-    one per cleaned line of its order, so fact rows are counted from per-order
-    line and payment counts without building the fan-out join. Everything is
-    counted per file and combined by one union and aggregate.
+    ``raw`` maps feed labels (customers, products, orders, payments) to the
+    landed feeds. Each feed is parsed once and counted per file, with the
+    cleaner's keep rule counted beside the total. A kept line makes one fact
+    row per kept payment of its order (one when there is none), and a kept
+    payment one per kept line of its order, so fact rows come from per-order
+    counts without building the fan-out join.
     """
-    lines, pays = clean["orders"], clean["payments"]
-    pays_per_order = pays.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
-    lines_per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
+    from retailstar.operators.cleaning import CLEANERS, PARSERS, keep_rule
+    from retailstar.schemas import FEED_LABELS
+
+    entity = {label: name for name, label in FEED_LABELS.items()}
     parts = []
     for label, df in raw.items():
-        parts.append(df.groupBy("source_file").count()
-                     .select(F.lit(label).alias("source"), "source_file", F.lit("read").alias("m"), "count"))
-    for label, df in clean.items():
-        parts.append(df.groupBy("source_file").count()
-                     .select(F.lit(label).alias("source"), "source_file", F.lit("kept").alias("m"), "count"))
+        name = entity[label]
+        keep = keep_rule(name)
+        parts.append(PARSERS[name](df).groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("rows_read"), F.count_if(keep).alias("rows_kept"),
+            F.lit(None).cast("bigint").alias("fact_rows"))
+            .select(F.lit(label).alias("source"), "*"))
+    lines, pays = CLEANERS["order_lines"](raw["orders"]), CLEANERS["payments"](raw["payments"])
+    pays_per_order = pays.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
+    lines_per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
     line_facts = (lines.select("order_id", "source_file").join(pays_per_order, "order_id", "left")
-                  .groupBy("source_file").agg(F.sum(F.coalesce(F.col("k"), F.lit(1))).alias("count")))
+                  .groupBy("source_file").agg(F.sum(F.coalesce(F.col("k"), F.lit(1))).alias("fact_rows")))
     pay_facts = (pays.select("order_id", "source_file").join(lines_per_order, "order_id")
-                 .groupBy("source_file").agg(F.sum("k").alias("count")))
-    parts.append(line_facts.select(F.lit("orders").alias("source"), "source_file", F.lit("fact").alias("m"), "count"))
-    parts.append(pay_facts.select(F.lit("payments").alias("source"), "source_file", F.lit("fact").alias("m"), "count"))
-    rows = union_all(parts)
-    agg = rows.groupBy("source", "source_file").agg(
-        F.sum(F.when(F.col("m") == "read", F.col("count"))).alias("rows_read"),
-        F.sum(F.when(F.col("m") == "kept", F.col("count"))).alias("rows_kept"),
-        F.sum(F.when(F.col("m") == "fact", F.col("count"))).alias("fact_rows"),
-    )
+                 .groupBy("source_file").agg(F.sum("k").alias("fact_rows")))
+    none = F.lit(None).cast("bigint")
+    parts.append(line_facts.select(F.lit("orders").alias("source"), "source_file", none.alias("rows_read"),
+                                   none.alias("rows_kept"), "fact_rows"))
+    parts.append(pay_facts.select(F.lit("payments").alias("source"), "source_file", none.alias("rows_read"),
+                                  none.alias("rows_kept"), "fact_rows"))
+    agg = union_all(parts).groupBy("source", "source_file").agg(
+        F.sum("rows_read").alias("rows_read"), F.sum("rows_kept").alias("rows_kept"),
+        F.sum("fact_rows").alias("fact_rows"))
     with_facts = F.col("source").isin("orders", "payments")
     return agg.filter(F.col("rows_read").isNotNull()).select(
         "source", "source_file", F.col("rows_read").cast("bigint").alias("rows_read"),

@@ -233,8 +233,7 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
             _attempt(log, "run_data_quality_checks", warehouse_audit, retries, retry_delay)
 
             def lineage():
-                history.load_lineage({FEED_LABELS[k]: v for k, v in result.raw.items()},
-                                     {FEED_LABELS[k]: v for k, v in result.clean.items()}) \
+                history.load_lineage({FEED_LABELS[k]: v for k, v in result.raw.items()}) \
                     .write.mode("append").parquet(f"{history_path}/lineage")
             _attempt(log, "generate_data_lineage", lineage, retries, retry_delay)
             log.add("send_success_notification", "success", 1, dt.datetime.now(),

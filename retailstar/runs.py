@@ -572,9 +572,7 @@ def load_lineage(spark: SparkSession, root: str) -> DataFrame:
     from retailstar.schemas import FEED_LABELS
 
     f = feeds(spark, root)
-    raw = {FEED_LABELS[n]: f.read(n) for n in FEED_LABELS}
-    clean = {FEED_LABELS[n]: cleaning.CLEANERS[n](f.read(n)) for n in FEED_LABELS}
-    return lineage(raw, clean)
+    return lineage({FEED_LABELS[n]: f.read(n) for n in FEED_LABELS})
 
 
 def customer_dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
