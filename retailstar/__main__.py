@@ -3,6 +3,7 @@
     python -m retailstar monthly_revenue /data/landed --show 20
     python -m retailstar customer_lifetime_value /data/landed --out /reports/clv --format parquet
     python -m retailstar --list
+    python -m retailstar monthly_revenue --star /warehouse/retail     # over the published star
 """
 
 from __future__ import annotations
@@ -36,13 +37,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
+    parser.add_argument("--star", help="run a report over the star published under this folder")
     args = parser.parse_args(argv)
 
+    from retailstar.plans import REPORTS
+
     available = jobs()
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return 0
-    if args.job not in available or not args.feeds:
+    if args.star:
+        if args.job not in REPORTS:
+            parser.error(f"{args.job!r} is not a report over the star; reports: {sorted(REPORTS)}")
+    elif args.job not in available or not args.feeds:
         parser.error(f"unknown job {args.job!r} or missing feeds folder; see --list")
 
     if args.master:
@@ -53,7 +60,12 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"retailstar-{args.job}").getOrCreate()
-    df = available[args.job](spark, args.feeds)
+    if args.star:
+        from retailstar.sources.tables import read_star
+
+        df = REPORTS[args.job](read_star(spark, args.star))
+    else:
+        df = available[args.job](spark, args.feeds)
     if args.out:
         df.write.mode("errorifexists").format(args.format).option("header", True).save(args.out)
     else:
