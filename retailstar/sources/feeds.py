@@ -13,19 +13,30 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from retailstar.functions.text import null_markers_to_null
 from retailstar.schemas import feed_schema
 
 
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Project to the declared columns and types; text null markers become NULL."""
+    """Project to the declared columns and types; text null markers become NULL.
+
+    Dates and times held as text must parse: a bad one stops the read with
+    an error naming the column, whatever the session's ANSI setting.
+    """
+    source = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        c = F.col(field.name) if field.name in df.columns else F.lit(None)
+        c = F.col(field.name) if field.name in source else F.lit(None)
         if isinstance(field.dataType, StringType):
             c = null_markers_to_null(c.cast("string"))
+        elif isinstance(field.dataType, (DateType, TimestampNTZType)) and isinstance(source.get(field.name), StringType):
+            text = null_markers_to_null(c)
+            parsed = text.try_cast(field.dataType)
+            c = F.when(text.isNotNull() & parsed.isNull(),
+                       F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
+                       .cast(field.dataType)).otherwise(parsed)
         else:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))

@@ -95,3 +95,13 @@ def test_csv_landing_streams_once_per_file(spark, scratch):
     assert got[4].ingested_at is not None
     batch = clean_payments(read_feed(spark, "payments", f"{scratch}/landing/*", fmt="csv"))
     assert sorted(r.payment_id for r in batch.collect()) == [1, 4]
+
+
+def test_csv_bad_date_raises(spark, scratch):
+    header = ["order_id", "line_number", "customer_id", "product_id", "quantity", "order_date", "ship_date",
+              "delivery_date", "order_status", "shipping_cost", "tax_amount", "discount_amount", "promotion_code"]
+    write_csv(f"{scratch}/landing/orders/o1.csv", header,
+              [["1", "1", "1", "1", "2", "2023-02-30", "", "", "pending", "1", "1", "", ""]])
+    df = read_feed(spark, "order_lines", f"{scratch}/landing/orders", fmt="csv")
+    with pytest.raises(Exception):
+        df.collect()
