@@ -238,6 +238,8 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
             _attempt(log, "generate_data_lineage", lineage, retries, retry_delay)
             log.add("send_success_notification", "success", 1, dt.datetime.now(),
                     f"published={result.published} score={result.score['score']:.1f}")
-        except Exception:
-            pass
+        except Exception as e:
+            # a failed step is already logged; anything else is recorded here
+            if not log.rows or log.rows[-1][1] != "failed":
+                log.add("run", "failed", 1, dt.datetime.now(), f"{type(e).__name__}: {str(e)[:400]}")
     return log.frame(spark, run_id)
