@@ -114,3 +114,15 @@ def test_star_join_drops_rows_without_keys(spark):
     assert {"order_month_name", "first_name", "product_id"} <= set(joined.columns)
     rev = scoped_sales(star.fact_sales, order_status="delivered", payment_status="completed")
     assert sorted(r.rev for r in rev.collect() if r.rev is not None) == [Decimal("113.00")]
+
+
+def test_rebuilding_gives_the_same_keys(spark, data_dir):
+    from retailstar import runs
+
+    root = f"{data_dir}/odd"
+    first = runs.star(spark, root, with_sales_key=True)
+    second = runs.star(spark, root, with_sales_key=True)
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        a = first.tables()[name].drop("created_at", "updated_at")
+        b = second.tables()[name].drop("created_at", "updated_at")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
