@@ -301,16 +301,9 @@ def order_lines_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def table_change_stats(spark: SparkSession, root: str) -> DataFrame:
     """Changes between the latest-version line table as of 2024-07-01 and as of now."""
-    from pyspark.sql import functions as F
-
-    from retailstar.functions.text import ntz
-    from retailstar.operators.versions import latest_versions
-    from retailstar.operators.versions import table_change_stats as change_stats
+    from retailstar.operators.versions import change_stats_since
 
-    lines = feeds(spark, root).read("order_lines")
-    before = latest_versions(lines.filter(F.col("ingested_at") < ntz(ARRIVAL_CUTOFF)))
-    after = latest_versions(lines)
-    return change_stats(before, after)
+    return change_stats_since(feeds(spark, root).read("order_lines"), ARRIVAL_CUTOFF)
 
 
 def customer_dimension_history(spark: SparkSession, root: str) -> DataFrame:

@@ -92,3 +92,13 @@ def test_running_total_splits_a_hot_key(spark):
         run[k] = run.get(k, 0) + (v or 0)
         expect[(k, i)] = run[k]
     assert got == expect
+
+
+def test_change_stats_since_equals_snapshot_comparison(spark, data_dir):
+    from retailstar.operators.versions import change_stats_since
+
+    rows = spark.read.parquet(f"{data_dir}/odd/order_lines.parquet")
+    cutoff = dt.datetime(2024, 7, 1)
+    before = latest_versions(rows.filter(rows.ingested_at < cutoff))
+    after = latest_versions(rows)
+    assert change_stats_since(rows, cutoff).collect() == table_change_stats(before, after).collect()
