@@ -45,6 +45,19 @@ def null_markers_to_null(c: Column) -> Column:
     return F.when(~c.isin(*NULL_MARKERS), c)
 
 
+_MARKER_LIST = ", ".join("'" + m.replace("\\", "\\\\").replace("'", "\\'") + "'" for m in NULL_MARKERS)
+
+
+def null_markers_to_null_by_name(name: str) -> Column:
+    """``null_markers_to_null`` of a named text column, built as one SQL expression.
+
+    Equivalent to the Column form; a single expression keeps building wide
+    feed projections cheap on the driver.
+    """
+    q = "`" + name.replace("`", "``") + "`"
+    return F.expr(f"CASE WHEN {q} IN ({_MARKER_LIST}) THEN NULL ELSE CAST({q} AS STRING) END")
+
+
 def strip(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (spaces, tabs, newlines).
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
-from retailstar.functions.text import null_markers_to_null
+from retailstar.functions.text import null_markers_to_null, null_markers_to_null_by_name
 from retailstar.schemas import feed_schema
 
 
@@ -30,7 +30,8 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     for field in schema.fields:
         c = F.col(field.name) if field.name in source else F.lit(None)
         if isinstance(field.dataType, StringType):
-            c = null_markers_to_null(c.cast("string"))
+            c = (null_markers_to_null_by_name(field.name) if field.name in source
+                 else F.lit(None).cast("string"))
         elif isinstance(field.dataType, (DateType, TimestampNTZType)) and isinstance(source.get(field.name), StringType):
             text = null_markers_to_null(c)
             parsed = text.try_cast(field.dataType)
