@@ -34,3 +34,17 @@ def _escape(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+REQUIRED_SOURCES = ("customers", "products", "orders", "payments")
+
+
+def landing_freshness(spark: SparkSession, root: str, as_of, required: tuple = REQUIRED_SOURCES,
+                      max_age=None) -> DataFrame:
+    """``source_freshness`` computed from the files under a landing folder rather than a listing table."""
+    import datetime as dt
+
+    from retailstar.quality.checks import source_freshness
+
+    return source_freshness(list_landed_files(spark, root), as_of, required,
+                            max_age or dt.timedelta(hours=24))

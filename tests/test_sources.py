@@ -105,3 +105,17 @@ def test_csv_bad_date_raises(spark, scratch):
     df = read_feed(spark, "order_lines", f"{scratch}/landing/orders", fmt="csv")
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_freshness_from_a_landing_folder(spark, scratch):
+    import time
+
+    from retailstar.sources.landing import landing_freshness
+
+    write_csv(f"{scratch}/landing/orders/2024/01/01/o1.csv", ["a"], [["1"]])
+    write_csv(f"{scratch}/landing/customers/2024/01/01/c1.csv", ["a"], [["1"]])
+    old = time.time() - 3 * 24 * 3600
+    os.utime(f"{scratch}/landing/customers/2024/01/01/c1.csv", (old, old))
+    now = dt.datetime.now()
+    got = {r.source: r.status for r in landing_freshness(spark, f"{scratch}/landing", now).collect()}
+    assert got == {"orders": "FRESH", "customers": "STALE", "products": "MISSING", "payments": "MISSING"}
