@@ -1,2 +1,71 @@
-"""Prepare a document corpus for training."""
-STAGES = []
+"""Prepare a document corpus for training.
+
+``STAGES`` lists the steps in order. Each takes (spark, docs, folder) and works
+on all documents that its predecessor kept; all but the last return documents
+with unchanged columns. ``run`` applies them to the ``documents`` table of a
+folder, and writes every step's result to the shared folder before the next.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from retailstar.llm import bpe, importance, language, near_duplicates, templates
+from retailstar.llm.queries import tokenizer_path
+from retailstar.session import new_work_dir
+
+# Below this probability of its likeliest language, a text is taken for no language at all.
+LEAST_LANGUAGE_SCORE = 0.3
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without letters and those in no language that the labelled ones teach."""
+    found = language.identify_documents(docs)
+    return _without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED)
+                                      | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the sample of documents that resemble those labelled as good."""
+    chosen = importance.resample(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return _without(docs, chosen.where("not sampled"))
+
+
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each class of near-duplicates, once if its row is repeated."""
+    classes = near_duplicates.near_duplicate_classes(docs)
+    return _without(docs, classes.where("doc_id != class_id")).dropDuplicates(["doc_id"])
+
+
+def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that contain a benchmark question."""
+    return _without(docs, templates.find_questions(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+
+
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to."""
+    return bpe.encode_and_decode(docs, tokenizer_path())
+
+
+STAGES = [
+    ("language identification", keep_known_languages),
+    ("quality classifier", keep_good_quality),
+    ("near-duplicate removal", keep_one_of_each_class),
+    ("benchmark decontamination", drop_benchmark_questions),
+    ("byte-pair encoding", encode),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the folder's documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in STAGES:
+        path = new_work_dir(spark, name.replace(" ", "-"))
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
