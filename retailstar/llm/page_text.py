@@ -167,7 +167,7 @@ class ChainField:
         return labels[::-1]
 
 
-def train(pages: list[str], steps: int = 400, rate: float = 0.1, penalty: float = 0.02) -> ChainField:
+def train(pages: list[str], steps: int = 400, rate: float = 0.1, penalty: float = 0.05) -> ChainField:
     """Maximise the labelled pages' penalised likelihood; forward and backward sums give the gradient."""
     read = [p for p in map(blocks, pages) if p]
     names = sorted({f for page in read for b in page for f in b.features})
