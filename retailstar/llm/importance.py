@@ -24,7 +24,8 @@ from retailstar.llm.word_codes import Codes, mix, ngrams
 from retailstar.session import new_work_dir
 
 BUCKETS = 1 << 18  # entries of each model; also bounds what is broadcast
-SMOOTHING = 1.0
+SMOOTHING = 5.0
+TARGET_TEXTS = 20_000  # most texts that the target model is counted over; their ids are broadcast
 # A text counts as at most so many independent n-grams, whatever its length; otherwise
 # the weights of long texts would drown every difference in kind.
 EVIDENCE = 100.0
@@ -72,34 +73,41 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) & np.uint64(BUCKETS - 1)).astype(np.int64), np.tile(owner, len(found))
 
 
-def _bucket_counts(docs: DataFrame) -> DataFrame:
-    """n-gram counts per bucket over all texts: ``bucket``, ``n``; tasks add up their own first."""
+def _log_ratio(texts: DataFrame) -> np.ndarray:
+    """Per bucket, the log of its share among the texts with ``target`` over its share among all texts.
+
+    Both shares are smoothed by the same count at the target's scale, so that
+    n-grams too rare to tell anything count as equally likely in both models.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros((2, BUCKETS), np.int64)
         for part in slices(batches, "text"):
-            total += np.bincount(_features(texts_of(part.column("text")))[0], minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
-
-    return map_batches(docs.select("text"), run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-
-
-def _log_shares(counts: DataFrame) -> np.ndarray:
-    """A model of fixed size: the log share of each bucket, with smoothing."""
-    table = counts.toArrow()
-    n = np.zeros(BUCKETS)
-    n[table["bucket"].to_numpy()] = table["n"].to_numpy()
-    return np.log((n + SMOOTHING) / (n.sum() + SMOOTHING * BUCKETS))
-
-
-def log_weights(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``log_weight`` of every document: null without any word, else the log of its importance weight.
-
-    The target model is counted over all rows of ``target``, the raw model over all of ``docs``.
+            buckets, owner = _features(texts_of(part.column("text")))
+            chosen = part.column("target").to_numpy(zero_copy_only=False)[owner]
+            total += [np.bincount(buckets, minlength=BUCKETS), np.bincount(buckets[chosen], minlength=BUCKETS)]
+        seen = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[:, seen])],
+                                         names=["bucket", "n", "n_target"])
+
+    table = (map_batches(texts.select("text", "target"), run, "bucket bigint, n bigint, n_target bigint")
+             .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow())
+    n = np.zeros((2, BUCKETS))
+    n[:, table["bucket"].to_numpy()] = table["n"].to_numpy(), table["n_target"].to_numpy()
+    total, target = n
+    expected = total * (target.sum() / max(total.sum(), 1))
+    return np.log((target + SMOOTHING) / (expected + SMOOTHING))
+
+
+def log_weights(docs: DataFrame, target: DataFrame, most: int = TARGET_TEXTS) -> DataFrame:
+    """``doc_id`` and ``log_weight`` of every document: null without any word, else the log of its importance weight.
+
+    The raw model counts all of ``docs``; the target model those whose id is in
+    ``target``, or an even draw of ``most`` ids if there are more.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    ratio = _log_shares(_bucket_counts(target.select(F.col(text).alias("text")))) - _log_shares(_bucket_counts(texts))
+    ids = target.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(1))).limit(most)
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("target", F.lit(True))), "doc_id", "left")
+    ratio = _log_ratio(texts.withColumn("target", F.coalesce("target", F.lit(False))))
     model = docs.sparkSession.sparkContext.broadcast(ratio.astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +116,10 @@ def log_weights(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: s
             n = np.bincount(owner, minlength=part.num_rows)
             total = np.bincount(owner, model.value[buckets], part.num_rows)
             mean = pa.array(np.minimum(n, EVIDENCE) * total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([part.column("key"), mean], names=["key", "log_weight"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), mean], names=["doc_id", "log_weight"])
 
-    kind = texts.schema["key"].dataType.simpleString()
-    return map_batches(texts, run, f"key {kind}, log_weight double").withColumnRenamed("key", key)
+    source = docs.select("doc_id", "text")
+    return map_batches(source, run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, log_weight double")
 
 
 def best_cut(weights: DataFrame, bins: int = 1000) -> float:
@@ -135,13 +143,13 @@ def best_cut(weights: DataFrame, bins: int = 1000) -> float:
     return float(below[at] + above[at]) / 40
 
 
-def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
+def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add ``sampled``: true for the k rows of greatest log weight plus Gumbel noise; rows without a weight never are.
 
     The k-th greatest value is found by counting rows per bin, finer from step
     to step, so no task sorts or holds the sample. Rows equal to it are all taken.
     """
-    u = (F.abs(F.xxhash64(F.col(key), F.lit(seed)) % (1 << 52)) + 0.5) / float(1 << 52)
+    u = (F.abs(F.xxhash64("doc_id", F.lit(seed)) % (1 << 52)) + 0.5) / float(1 << 52)
     # whole numbers, so that bins have exact bounds
     noisy = weights.withColumn("draw", F.round((F.col("log_weight") - F.log(-F.log(u))) * 1e6).cast("bigint"))
     low, high = noisy.agg(F.min("draw"), F.max("draw")).first()
@@ -174,8 +182,7 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     good = (labels.where("quality is not null").groupBy("doc_id")
             .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest")).where("quality = highest")
             .select("doc_id", (F.col("quality") == 1).alias("good"), (F.xxhash64("doc_id") % 2 == 0).alias("target")))
-    texts = docs.select("doc_id", "text")
-    weights = _written(log_weights(texts, texts.join(good.where("good and target"), "doc_id", "left_semi")))
+    weights = _written(log_weights(docs, good.where("good and target")))
     cut = best_cut(weights.join(good.where("not target"), "doc_id"))
     return gumbel_top_k(weights, weights.where(F.col("log_weight") >= cut).count(), seed)
 
