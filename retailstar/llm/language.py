@@ -25,7 +25,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8  # of each width
 WINDOW = 192
 UNDETERMINED = "und"
-TRAINING_TEXTS = 4000  # most labelled texts that training draws from
+TRAINING_TEXTS = 4000  # about so many labelled texts are drawn for training
 TRAINING_WINDOWS = 4  # of each text, evenly spread
 CHUNK = 256  # windows handled at once, so that the arrays stay in the processor's cache
 
@@ -122,7 +122,7 @@ class Network:
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", most: int = TRAINING_TEXTS,
           seed: int = 0) -> Network:
-    """Train on at most ``most`` rows with a label, an even draw by the hash of their texts.
+    """Train on about ``most`` rows with a label, an even draw by the hash of their ids.
 
     Only ``TRAINING_WINDOWS`` windows of each drawn text reach the driver.
     """
@@ -134,9 +134,11 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", most: in
             yield pa.RecordBatch.from_arrays(
                 [part.column("label"), pa.array([w.tobytes() for w in kept], pa.binary())], names=["label", "data"])
 
-    rows = (labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-            .where("label is not null and text is not null"))
-    drawn = rows.orderBy(F.xxhash64("text", F.lit(seed)), "label").limit(most)
+    rows = labelled.where(F.col(label).isNotNull())
+    share = min(1.0, most / max(1, rows.count()))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30))
+    drawn = (rows.where((draw < int(share * (1 << 30))) & F.col(text).isNotNull())
+             .select(F.col(label).cast("string").alias("label"), F.col(text).alias("text")))
     table = map_batches(drawn, cut, "label string, data binary").toPandas()
     table = table[table["data"].str.len() > 0].sort_values(["data", "label"])
     languages = sorted(table["label"].unique())
