@@ -169,7 +169,7 @@ class Star:
         d = self.dim_dates
         if prefix:
             d = d.select(*[F.col(c).alias(f"{prefix}{c}") for c in d.columns])
-        return F.broadcast(d) if self.calendar.days <= 400_000 else d
+        return F.broadcast(d)
 
 
 def build_star(clean_customers: DataFrame, clean_products: DataFrame, clean_lines: DataFrame,

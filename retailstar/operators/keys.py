@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 
 from retailstar.session import ensure_checkpoint_dir
 
-# The offsets table has one row per partition; refuse to broadcast beyond this.
-MAX_BROADCAST_PARTITIONS = 2_000_000
-
 
 def dense_keys(df: DataFrame, name: str, order_by: list[str] | None = None,
                num_partitions: int | None = None) -> DataFrame:
@@ -57,9 +54,6 @@ def dense_keys(df: DataFrame, name: str, order_by: list[str] | None = None,
     before = Window.orderBy("_rs_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_rs_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_rs_offset"))
-    n_parts = fixed.rdd.getNumPartitions()
-    if n_parts > MAX_BROADCAST_PARTITIONS:
-        raise ValueError(f"{n_parts} partitions is too many to number; coalesce first")
     return (
         numbered.join(F.broadcast(offsets), "_rs_part")
         .withColumn(name, (F.col("_rs_offset") + F.col("_rs_pos") + 1).cast("bigint"))

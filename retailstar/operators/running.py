@@ -41,6 +41,11 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value: str,
     earlier = Window.partitionBy(*keys).orderBy("_rt_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select("_rt_slice", *keys,
                             F.coalesce(F.sum("_rt_total").over(earlier), F.lit(0)).alias("_rt_carried"))
-    return (local.join(carried, ["_rt_slice", *keys])
+    # NULL keys form groups of their own, as they do in the windows
+    carried = carried.withColumnsRenamed({c: f"_rt_{c}" for c in ["_rt_slice", *keys]})
+    same = F.lit(True)
+    for c in ["_rt_slice", *keys]:
+        same = same & local[c].eqNullSafe(carried[f"_rt_{c}"])
+    return (local.join(carried, same).drop(*(f"_rt_{c}" for c in ["_rt_slice", *keys]))
             .withColumn(name, (F.col("_rt_carried") + F.col("_rt_in_slice")).cast("bigint"))
             .drop("_rt_slice", "_rt_in_slice", "_rt_carried"))

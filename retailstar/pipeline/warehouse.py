@@ -143,7 +143,9 @@ class RunLock:
         try:
             out = self._fs.create(self._path, False)
         except Exception as e:
-            raise RuntimeError("another run is in progress") from e
+            if "FileAlreadyExists" not in str(e):
+                raise
+            raise RuntimeError(f"another run is in progress, or was killed and left {self._path.toString()}") from e
         out.close()
         self._held = True
         return self
@@ -177,11 +179,11 @@ def _attempt(log: StepLog, step: str, fn, retries: int, delay: float):
             log.add(step, "success", attempt, started)
             return out
         except checks.QualityError as e:
-            log.add(step, "failed", attempt, started, str(e)[:500])
+            log.add(step, "failed", attempt, started, str(e))
             raise
         except Exception as e:
             if attempt > retries:
-                log.add(step, "failed", attempt, started, f"{type(e).__name__}: {str(e)[:400]}")
+                log.add(step, "failed", attempt, started, f"{type(e).__name__}: {e}")
                 raise
             time.sleep(delay)
 
@@ -236,10 +238,8 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
                 history.load_lineage({FEED_LABELS[k]: v for k, v in result.raw.items()}) \
                     .write.mode("append").parquet(f"{history_path}/lineage")
             _attempt(log, "generate_data_lineage", lineage, retries, retry_delay)
-            log.add("send_success_notification", "success", 1, dt.datetime.now(),
-                    f"published={result.published} score={result.score['score']:.1f}")
         except Exception as e:
             # a failed step is already logged; anything else is recorded here
             if not log.rows or log.rows[-1][1] != "failed":
-                log.add("run", "failed", 1, dt.datetime.now(), f"{type(e).__name__}: {str(e)[:400]}")
+                log.add("run", "failed", 1, dt.datetime.now(), f"{type(e).__name__}: {e}")
     return log.frame(spark, run_id)

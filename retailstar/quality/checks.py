@@ -366,7 +366,7 @@ def source_freshness(feed_files: DataFrame, as_of: dt.datetime,
                        F.sum("size_bytes").alias("total_bytes"),
                        F.max("modified_at").alias("newest_modified_at")))
     limit = ntz(as_of - max_age)
-    j = wanted.join(F.broadcast(per_source) if len(required) < 10_000 else per_source, "source", "left")
+    j = wanted.join(per_source, "source", "left")
     files = F.coalesce("file_count", F.lit(0)).cast("bigint")
     return j.select(
         "source", files.alias("file_count"),

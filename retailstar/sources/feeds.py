@@ -19,13 +19,19 @@ from retailstar.functions.text import null_markers_to_null, null_markers_to_null
 from retailstar.schemas import feed_schema
 
 
-def _conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform(df: DataFrame, schema: StructType, may_lack: tuple[str, ...] = ()) -> DataFrame:
     """Project to the declared columns and types; text null markers become NULL.
 
+    A declared column that the source lacks raises ``ValueError``, unless
+    ``may_lack`` names it; then it is NULL.
+
     Dates and times held as text must parse: a bad one stops the read with
     an error naming the column, whatever the session's ANSI setting.
     """
     source = {f.name: f.dataType for f in df.schema.fields}
+    lacking = [n for n in schema.fieldNames() if n not in source and n not in may_lack]
+    if lacking:
+        raise ValueError(f"the feed lacks declared columns: {', '.join(lacking)}")
     cols = []
     for field in schema.fields:
         c = F.col(field.name) if field.name in source else F.lit(None)
@@ -44,18 +50,15 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-LANDING_COLUMNS = ("source_file", "ingested_at")
-
-# A scan is spread only when it has fewer splits than this (or than the
-# cluster's default parallelism, if smaller): feeds large enough to matter
-# already arrive in many splits and are cleaned where they are read.
-SPREAD_LIMIT = 64
+# Fields may hold commas, doubled quotes and line breaks. Columns go by the files'
+# header; files whose headers disagree raise.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 
 
-def csv_text_schema(schema: StructType) -> StructType:
-    """The columns a landed CSV file holds, all as text (landing columns come from the file)."""
-    return StructType([StructField(f.name, StringType(), True) for f in schema.fields
-                       if f.name not in LANDING_COLUMNS])
+def csv_columns(spark: SparkSession, path: str) -> StructType:
+    """The columns of landed CSV files in the order of their header, all as text."""
+    names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    return StructType([StructField(n, StringType(), True) for n in names])
 
 
 def with_file_metadata(raw: DataFrame, schema: StructType) -> DataFrame:
@@ -68,29 +71,14 @@ def with_file_metadata(raw: DataFrame, schema: StructType) -> DataFrame:
     return out
 
 
-def spread(df: DataFrame, min_partitions: int, key: str) -> DataFrame:
-    """Spread a scan that yields fewer than ``min_partitions`` splits over more tasks.
-
-    A feed landed as a few large row groups would otherwise be cleaned by a
-    few tasks while the rest of the cluster idles. Rows are hash-partitioned
-    on the feed's id column (round-robin would sort every row first to stay
-    repeatable). Scans that already have enough splits are left alone, so
-    large feeds pay no extra shuffle.
-    """
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access (Spark Connect) keep the scan as it is
-    if splits < min_partitions:
-        return df.repartition(min_partitions, key)
-    return df
-
-
-def read_feed(spark: SparkSession, entity: str, path: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, entity: str, path: str, fmt: str = "parquet",
+              may_lack: tuple[str, ...] = ()) -> DataFrame:
     """Read one landed feed (``customers``, ``order_lines``, ...) from ``path``.
 
-    ``fmt`` is ``parquet`` or ``csv``. CSV files are read as text with a header
-    and then cast to the declared types; a date that does not parse raises.
+    ``fmt`` is ``parquet`` or ``csv``. CSV files are read as text, each value
+    placed by its header, and then cast to the declared types; a date that does
+    not parse raises. A declared column that the feed lacks raises as well,
+    unless ``may_lack`` names it.
     A missing feed raises ``FileNotFoundError`` rather than giving no rows.
     """
     schema = feed_schema(entity)
@@ -98,16 +86,14 @@ def read_feed(spark: SparkSession, entity: str, path: str, fmt: str = "parquet")
         if fmt == "parquet":
             raw = spark.read.parquet(path)
         elif fmt == "csv":
-            raw = with_file_metadata(spark.read.option("header", True).option("mode", "PERMISSIVE")
-                                     .schema(csv_text_schema(schema)).csv(path), schema)
+            raw = with_file_metadata(spark.read.options(**CSV_OPTIONS).csv(path), schema)
         else:
             raise ValueError(f"unsupported feed format {fmt!r}")
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             raise FileNotFoundError(f"feed {entity!r} is missing at {path}") from e
         raise
-    key = schema.fields[0].name
-    return _conform(spread(raw, min(spark.sparkContext.defaultParallelism, SPREAD_LIMIT), key), schema)
+    return conform(raw, schema, may_lack)
 
 
 @dataclass(frozen=True)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from retailstar.functions.text import NULL_MARKERS
 from retailstar.operators import cleaning
 from retailstar.schemas import feed_schema
-from retailstar.sources.feeds import _conform
+from retailstar.sources.feeds import conform
 
 
 def feed(spark, entity, rows):
     """A feed built from dicts; missing columns are NULL."""
     schema = feed_schema(entity)
     full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-    return _conform(spark.createDataFrame(full, schema), schema)
+    return conform(spark.createDataFrame(full, schema), schema)
 
 
 def test_names_are_stripped_and_title_cased(spark):

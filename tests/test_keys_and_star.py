@@ -9,14 +9,14 @@ from retailstar.operators.dimensions import Calendar, date_dimension, latest_row
 from retailstar.operators.fact import build_star
 from retailstar.operators.keys import dense_keys
 from retailstar.schemas import feed_schema
-from retailstar.sources.feeds import _conform
+from retailstar.sources.feeds import conform
 from retailstar.operators import cleaning
 
 
 def feed(spark, entity, rows):
     schema = feed_schema(entity)
     full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-    return _conform(spark.createDataFrame(full, schema), schema)
+    return conform(spark.createDataFrame(full, schema), schema)
 
 
 def test_dense_keys_are_ranks_whatever_the_partitioning(spark):

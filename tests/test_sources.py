@@ -119,3 +119,33 @@ def test_freshness_from_a_landing_folder(spark, scratch):
     now = dt.datetime.now()
     got = {r.source: r.status for r in landing_freshness(spark, f"{scratch}/landing", now).collect()}
     assert got == {"orders": "FRESH", "customers": "STALE", "products": "MISSING", "payments": "MISSING"}
+
+
+def test_csv_values_are_placed_by_header_with_standard_quoting(spark, scratch):
+    # addresses made up for the test
+    header = ["last_name", "customer_id", "first_name", "address", "email", "phone", "city", "state", "zip_code",
+              "country", "registration_date", "customer_segment", "preferred_contact"]
+    write_csv(f"{scratch}/c/c1.csv", header, [
+        ["Doe", "7", "Jo", 'Flat "B", 1 Quay\nRear house', "", "", "Hull", "TX", "02101", "USA", "2024-01-02", "Basic", "sms"]])
+    row = read_feed(spark, "customers", f"{scratch}/c", fmt="csv").first()
+    assert (row.customer_id, row.first_name, row.last_name) == (7, "Jo", "Doe")
+    assert row.address == 'Flat "B", 1 Quay\nRear house' and (row.city, row.zip_code) == ("Hull", "02101")
+
+
+def test_missing_declared_column_raises_unless_allowed(spark, scratch):
+    header = ["order_id", "customer_id", "product_id", "quantity", "order_date", "ship_date", "delivery_date",
+              "order_status", "shipping_cost", "tax_amount", "discount_amount", "promotion_code"]
+    write_csv(f"{scratch}/o/o1.csv", header, [
+        ["1", "2", "3", "4", "2024-01-01", "", "", "pending", "1.00", "0.50", "0.00", ""]])
+    with pytest.raises(ValueError, match="line_number"):
+        read_feed(spark, "order_lines", f"{scratch}/o", fmt="csv")
+    row = read_feed(spark, "order_lines", f"{scratch}/o", fmt="csv", may_lack=("line_number",)).first()
+    assert (row.line_number, row.customer_id, row.product_id, row.tax_amount) == (None, 2, 3, "0.50")
+
+
+def test_running_total_keeps_null_keys(spark):
+    from retailstar.operators.running import running_total
+
+    rows = spark.createDataFrame([(None, 1, 5), (None, 2, 6), (1, 1, 7)], "k int, o int, v int")
+    got = {(r.k, r.o): r.t for r in running_total(rows, ["k"], ["o"], "v", "t").collect()}
+    assert got == {(None, 1): 5, (None, 2): 11, (1, 1): 7}

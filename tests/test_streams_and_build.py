@@ -10,7 +10,7 @@ from retailstar.operators.fact import build_star
 from retailstar.pipeline.warehouse import build_warehouse, published_star
 from retailstar.plans.revenue import monthly_revenue
 from retailstar.schemas import feed_schema
-from retailstar.sources.feeds import FeedStore, _conform
+from retailstar.sources.feeds import FeedStore, conform
 from retailstar.streaming.ingest import landed_stream, run_to_completion, stream_ingest
 from retailstar.streaming.revenue import read_published, static_lookups, stream_monthly_orders_approx, stream_revenue
 
@@ -40,7 +40,7 @@ def test_ingest_survives_restart_without_duplicates(spark, scratch):
         run_to_completion(stream_ingest(spark, "order_lines", f"{scratch}/landing/*", f"{scratch}/out",
                                         f"{scratch}/ckpt", max_files_per_trigger=1))
     got = spark.read.parquet(f"{scratch}/out")
-    expect = cleaning.clean_order_lines(_conform(df, feed_schema("order_lines")))
+    expect = cleaning.clean_order_lines(conform(df, feed_schema("order_lines")))
     assert got.count() == expect.count() == 41
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
 
