@@ -33,6 +33,10 @@ FACT_COLUMNS = [
 ]
 
 
+# The dimensions whose keys the fact holds.
+LOOKUPS = ("customers", "products")
+
+
 def attach_payments(lines: DataFrame, payments: DataFrame, lineage: bool = False) -> DataFrame:
     """Left-join each line to every cleaned payment of its order (payment fan-out).
 
@@ -80,7 +84,18 @@ def lookup_date_keys(df: DataFrame, calendar: Calendar = Calendar(), roles: dict
 
 
 def sales_measures(df: DataFrame) -> DataFrame:
-    """Project the fact's columns: total_price = quantity x unit_price, plus order_month."""
+    """Project the fact's columns: total_price = quantity x unit_price, plus order_month.
+
+    Columns of dimensions that were not looked up are left out.
+    """
+    absent = {c for c in ("customer_key", "product_key", "unit_price") if c not in df.columns}
+    if "unit_price" in absent:
+        df = df.withColumn("unit_price", F.lit(None).cast("decimal(10,2)"))
+        absent.add("total_price")
+    if "customer_key" in absent:
+        df = df.withColumn("customer_key", F.lit(None).cast("bigint"))
+    if "product_key" in absent:
+        df = df.withColumn("product_key", F.lit(None).cast("bigint"))
     out = [
         "order_id", "customer_key", "product_key", "order_date_key", "ship_date_key",
         "delivery_date_key", "payment_date_key", "quantity", "unit_price",
@@ -90,26 +105,31 @@ def sales_measures(df: DataFrame) -> DataFrame:
         (F.year("order_date") * 100 + F.month("order_date")).alias("order_month"),
     ]
     out += [c for c in ("line_source_file", "payment_source_file") if c in df.columns]
-    return df.select(*out)
+    return df.select(*out).drop(*absent)
 
 
 def fact_rows(clean_lines: DataFrame, clean_payments: DataFrame, dim_customers: DataFrame,
               dim_products: DataFrame, calendar: Calendar = Calendar(),
-              lineage: bool = False) -> DataFrame:
+              lineage: bool = False, lookups: tuple[str, ...] = LOOKUPS) -> DataFrame:
     """The fact without ``sales_key``, plus ``order_month`` (yyyymm of the order date).
 
     Dimension keys are looked up before the payment join, so those joins never
     see fan-out rows. With ``lineage`` the landing files of the line and of the
     payment are kept as ``line_source_file`` and ``payment_source_file``.
+    ``lookups`` names the dimensions to look up; without one, the fact lacks
+    its columns, and a large join that no report needs is saved.
     """
     line_cols = ["order_id", "customer_id", "product_id", "quantity", "order_date", "ship_date",
                  "delivery_date", "order_status", "shipping_cost", "tax_amount"]
     if lineage:
         line_cols.append(F.col("source_file").alias("line_source_file"))
+    lines = clean_lines.select(*line_cols)
+    if "customers" in lookups:
+        lines = lookup_customer_keys(lines, dim_customers)
+    if "products" in lookups:
+        lines = attach_price(lines, dim_products)
     return (
-        clean_lines.select(*line_cols)
-        .transform(lookup_dimension_keys, dim_customers, dim_products)
-        .transform(attach_payments, clean_payments, lineage)
+        lines.transform(attach_payments, clean_payments, lineage)
         .transform(lookup_date_keys, calendar)
         .transform(sales_measures)
     )
@@ -174,8 +194,12 @@ class Star:
 
 def build_star(clean_customers: DataFrame, clean_products: DataFrame, clean_lines: DataFrame,
                clean_payments: DataFrame, calendar: Calendar = Calendar(),
-               loaded_at: dt.datetime | None = None, with_sales_key: bool = True) -> Star:
-    """Build the star from cleaned feeds (lazily, except for key numbering)."""
+               loaded_at: dt.datetime | None = None, with_sales_key: bool = True,
+               lookups: tuple[str, ...] = LOOKUPS) -> Star:
+    """Build the star from cleaned feeds (lazily, except for key numbering).
+
+    Without ``with_sales_key``, the fact looks up only the dimensions in ``lookups``.
+    """
     from retailstar.operators.dimensions import customer_dimension, product_dimension
 
     from retailstar.concurrency import run_together
@@ -192,7 +216,7 @@ def build_star(clean_customers: DataFrame, clean_products: DataFrame, clean_line
     if with_sales_key:
         fact = fact_sales(clean_lines, clean_payments, dim_c, dim_p, calendar)
     else:
-        fact = fact_rows(clean_lines, clean_payments, dim_c, dim_p, calendar)
+        fact = fact_rows(clean_lines, clean_payments, dim_c, dim_p, calendar, lookups=lookups)
     return Star(dim_c, dim_p, dim_d, fact, calendar,
                 dim_p_full.select("product_id", "supplier_id"))
 

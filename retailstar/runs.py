@@ -21,7 +21,7 @@ from retailstar.operators.dimensions import (
     product_dimension as _product_dimension,
     supplier_dimension as _supplier_dimension,
 )
-from retailstar.operators.fact import Star, build_star
+from retailstar.operators.fact import LOOKUPS, Star, build_star
 from retailstar.operators.fact import sales_detail as _sales_detail
 from retailstar.plans import customers as customer_plans
 from retailstar.plans import payments as payment_plans
@@ -43,12 +43,12 @@ def cleaned(spark: SparkSession, root: str, entity: str) -> DataFrame:
 
 
 def star(spark: SparkSession, root: str, with_sales_key: bool = False,
-         calendar: Calendar = CALENDAR) -> Star:
-    """The star built from the landed feeds under ``root``."""
+         calendar: Calendar = CALENDAR, lookups: tuple[str, ...] = LOOKUPS) -> Star:
+    """The star built from the landed feeds under ``root``; its fact joins only the dimensions in ``lookups``."""
     return build_star(
         cleaned(spark, root, "customers"), cleaned(spark, root, "products"),
         cleaned(spark, root, "order_lines"), cleaned(spark, root, "payments"),
-        calendar, with_sales_key=with_sales_key)
+        calendar, with_sales_key=with_sales_key, lookups=lookups)
 
 
 # Feeds and cleaning
@@ -127,73 +127,73 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Delivered revenue per order month: orders, gross, shipping, tax and total revenue, mean line
     value, lines.
     """
-    return revenue_plans.monthly_revenue(star(spark, root))
+    return revenue_plans.monthly_revenue(star(spark, root, lookups=("products",)))
 
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     """Delivered revenue per order month with the previous listed month and the growth rate."""
-    return revenue_plans.revenue_growth(star(spark, root))
+    return revenue_plans.revenue_growth(star(spark, root, lookups=("products",)))
 
 
 def business_kpis(spark: SparkSession, root: str) -> DataFrame:
     """One row of headline figures: delivered revenue and orders, all customers, mean delivered
     line value.
     """
-    return revenue_plans.business_kpis(star(spark, root))
+    return revenue_plans.business_kpis(star(spark, root, lookups=("products",)))
 
 
 def trailing_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Delivered revenue per calendar month from six months before 2024-10-15, zero for months
     without sales.
     """
-    return revenue_plans.trailing_revenue(star(spark, root), as_of=dt.date(2024, 10, 15), months=6)
+    return revenue_plans.trailing_revenue(star(spark, root, lookups=("products",)), as_of=dt.date(2024, 10, 15), months=6)
 
 
 def month_of_year_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Orders and line revenue per month of the year, all statuses, years pooled."""
-    return revenue_plans.month_of_year_revenue(star(spark, root))
+    return revenue_plans.month_of_year_revenue(star(spark, root, lookups=("products",)))
 
 
 def orders_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Distinct orders per customer state, all statuses."""
-    return revenue_plans.orders_by_state(star(spark, root))
+    return revenue_plans.orders_by_state(star(spark, root, lookups=("customers",)))
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Line revenue per product category, all statuses."""
-    return revenue_plans.revenue_by_category(star(spark, root))
+    return revenue_plans.revenue_by_category(star(spark, root, lookups=("products",)))
 
 
 def fulfillment_times(spark: SparkSession, root: str) -> DataFrame:
     """Per order month: lines and mean days from order to shipment and from shipment to delivery."""
-    return revenue_plans.fulfillment_times(star(spark, root))
+    return revenue_plans.fulfillment_times(star(spark, root, lookups=()))
 
 
 # Product reports
 
 def product_profitability(spark: SparkSession, root: str) -> DataFrame:
     """Delivered units, revenue, cost, gross profit and margin per product at current cost."""
-    return product_plans.product_profitability(star(spark, root))
+    return product_plans.product_profitability(star(spark, root, lookups=("products",)))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The ten products with the highest delivered line revenue."""
-    return product_plans.top_products_by_revenue(star(spark, root), k=10)
+    return product_plans.top_products_by_revenue(star(spark, root, lookups=("products",)), k=10)
 
 
 def top_products_by_quantity(spark: SparkSession, root: str) -> DataFrame:
     """The ten products with the most delivered units."""
-    return product_plans.top_products_by_quantity(star(spark, root), k=10)
+    return product_plans.top_products_by_quantity(star(spark, root, lookups=("products",)), k=10)
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
     """Delivered sales per product category: products, orders, units, revenue and averages."""
-    return product_plans.category_performance(star(spark, root))
+    return product_plans.category_performance(star(spark, root, lookups=("products",)))
 
 
 def supplier_profitability(spark: SparkSession, root: str) -> DataFrame:
     """Delivered units, revenue, cost, profit and margin per supplier of the sold products."""
-    return product_plans.supplier_profitability(star(spark, root), supplier_dimension(spark, root))
+    return product_plans.supplier_profitability(star(spark, root, lookups=("products",)), supplier_dimension(spark, root))
 
 
 # Customer reports
@@ -213,7 +213,7 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers classified one-time, consistent or intermittent by active order months, per class.
     """
-    return customer_plans.customer_retention(star(spark, root))
+    return customer_plans.customer_retention(star(spark, root, lookups=("customers",)))
 
 
 def geographic_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -225,27 +225,27 @@ def geographic_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_method_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per payment method over all fact rows: orders, amounts, fees and success rate."""
-    return payment_plans.payment_method_performance(star(spark, root))
+    return payment_plans.payment_method_performance(star(spark, root, lookups=()))
 
 
 def monthly_payment_trends(spark: SparkSession, root: str) -> DataFrame:
     """Completed payments per payment month and method."""
-    return payment_plans.monthly_payment_trends(star(spark, root))
+    return payment_plans.monthly_payment_trends(star(spark, root, lookups=()))
 
 
 def transaction_fees(spark: SparkSession, root: str) -> DataFrame:
     """Completed payments per method: counts, amounts, fee statistics and effective fee rate."""
-    return payment_plans.transaction_fees(star(spark, root))
+    return payment_plans.transaction_fees(star(spark, root, lookups=()))
 
 
 def payment_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Completed payments banded by amount, with each band's share of all completed rows."""
-    return payment_plans.payment_distribution(star(spark, root), edges=(100, 300, 500, 1000))
+    return payment_plans.payment_distribution(star(spark, root, lookups=()), edges=(100, 300, 500, 1000))
 
 
 def daily_payments(spark: SparkSession, root: str) -> DataFrame:
     """Per payment day: orders, amount, successful and failed payments and success rate."""
-    return payment_plans.daily_payments(star(spark, root))
+    return payment_plans.daily_payments(star(spark, root, lookups=()))
 
 
 def payment_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -435,7 +435,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each star table."""
     from retailstar.quality.checks import table_row_counts as counts
 
-    return counts(_star_tables(spark, root))
+    return counts(star(spark, root, lookups=()).tables())
 
 
 def issue_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -459,7 +459,7 @@ def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each star table's row count against its expected count."""
     from retailstar.quality.checks import check_row_counts as counts
 
-    return counts(star(spark, root).tables(), _expected(spark, root))
+    return counts(star(spark, root, lookups=()).tables(), _expected(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -481,7 +481,7 @@ def check_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with a negative quantity or a non-positive unit price."""
     from retailstar.quality.checks import check_ranges as ranges
 
-    return ranges(star(spark, root).fact_sales)
+    return ranges(star(spark, root, lookups=("products",)).fact_sales)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -516,7 +516,7 @@ def check_business_rules(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows breaking each business rule."""
     from retailstar.quality.checks import check_business_rules as rules
 
-    return rules(star(spark, root).fact_sales)
+    return rules(star(spark, root, lookups=("products",)).fact_sales)
 
 
 def check_formats(spark: SparkSession, root: str) -> DataFrame:

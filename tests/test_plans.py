@@ -42,3 +42,12 @@ def test_monthly_windows_run_over_aggregates(spark, data_dir):
     agg_pos = text.rindex("HashAggregate")
     # the single-partition window sits above the final monthly aggregate
     assert window_pos < agg_pos
+
+
+@pytest.mark.parametrize("name, unused", [("monthly_revenue", {"customer_id"}),
+                                          ("payment_method_performance", {"customer_id", "product_id"})])
+def test_reports_join_only_the_dimensions_they_use(spark, data_dir, name, unused):
+    text = plan_text(getattr(runs, name)(spark, f"{data_dir}/sf0.001"))
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema") and "quantity" in line]
+    assert scans, text
+    assert not any(column in line for line in scans for column in unused)
