@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.batches import map_batches, slices, texts_of
-from retailstar.llm.word_codes import Codes, grouped, mix, ngram_owner, ngrams
+from retailstar.llm.word_codes import Codes, grouped, ngram_owner, ngrams
 
 WINDOW = 8
 SHORTEST = 4  # words of the shortest question that is looked for; it must occur whole
