@@ -8,8 +8,11 @@ similar texts into common buckets; texts that meet there are compared exactly.
 
 Within a bucket every text is first compared with the bucket's first one, which
 settles large groups of copies in as many comparisons as they have texts. Only
-texts that still belong to different groups are then compared with each other,
-so no link is lost and no group is expanded into all its pairs.
+texts that still belong to different groups are then held against each other,
+first by short profiles: the weight that a text's features have in each of 128
+parts of the feature space. The lesser weights of each part add up to at least
+what two texts share, so profiles rule out most pairs, and never a similar one.
+No link is lost and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +37,8 @@ BANDS, ROWS = 14, 5  # texts of similarity 0.8 meet in a bucket with probability
 # Words' document frequencies are counted in a table of fixed width. Rare words share
 # entries, which bounds how rare a word can count as, equally for corpora of any size.
 FREQUENCY_BUCKETS = 1 << 20
+PROFILE = 128  # parts of the feature space, a power of two
+BLOCK = 500  # texts on either side of one comparison of profiles, which bounds its memory
 CHUNK = 60_000  # features sampled at once, so that the arrays stay in the processor's cache
 
 _codes = Codes()
@@ -136,8 +142,17 @@ def band_keys(owner: np.ndarray, features: np.ndarray, weights: np.ndarray, n: i
     return keys.T.copy().view(np.int64)
 
 
+def profiles(owner: np.ndarray, features: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """The n texts' weights in each part of the feature space, rounded up to half precision (or to infinity)."""
+    part = (mix(features) >> np.uint64(40) & np.uint64(PROFILE - 1)).astype(np.int64)
+    exact = np.bincount(owner * PROFILE + part, weights, n * PROFILE).reshape(n, PROFILE)
+    with np.errstate(over="ignore"):
+        rounded = exact.astype(np.float16)
+    return np.where(rounded < exact, np.nextafter(rounded, np.float16(np.inf)), rounded)
+
+
 def _signed(docs: DataFrame, rarity) -> DataFrame:
-    """``key``, a fingerprint of the whole text, and its bucket keys (none for a text without words)."""
+    """``key``, a fingerprint of the whole text, its bucket keys (none for a text without words), weight and profile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 4_000_000):
@@ -147,12 +162,57 @@ def _signed(docs: DataFrame, rarity) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("key"), part.column("print"),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel()))],
-                names=["key", "print", "bands"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].ravel())),
+                 pa.array(np.bincount(owner, weights, part.num_rows)),
+                 pa.array([row.tobytes() for row in profiles(owner, features, weights, part.num_rows)], pa.binary())],
+                names=["key", "print", "bands", "weight", "profile"])
 
     text = F.coalesce("text", F.lit(""))
     return map_batches(docs.select("key", F.md5(text).alias("print"), "text"), run,
-                       "key bigint, print string, bands array<bigint>")
+                       "key bigint, print string, bands array<bigint>, weight double, profile binary")
+
+
+def _may_be_similar(placed: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of one bucket and different groups whose profiles allow a similarity of ``least``.
+
+    ``placed`` has each bucket's texts with their ``component`` and that of the
+    bucket's first text, ``lead``. Texts outside the first one's group are held
+    against all others. A bucket's comparisons are dealt out in square blocks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pa.compute.list_value_length(batch.column("texts")).to_numpy())
+            rows = pa.RecordBatch.from_struct_array(batch.column("texts").flatten())
+            key, component, weight = (rows.column(c).to_numpy() for c in ("key", "component", "weight"))
+            asks, stray = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("asks", "stray"))
+            profile = rows.column("profile").to_pylist()
+            for start, end in zip(np.append(0, ends[:-1]), ends, strict=True):
+                shares = np.frombuffer(b"".join(profile[start:end]), np.float16).reshape(-1, PROFILE).astype(np.float32)
+                others = start + np.flatnonzero(~asks[start:end])
+                theirs = shares[others - start]
+                for s in start + np.flatnonzero(asks[start:end]):
+                    most = np.minimum(theirs, shares[s - start]).sum(1)
+                    # single precision errs by far less than a thousandth
+                    kept = others[(most * (1 + least) * 1.001 >= least * (weight[others] + weight[s]))
+                                  & (component[others] != component[s]) & (~stray[others] | (key[others] < key[s]))]
+                    if len(kept):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(key[kept], key[s])),
+                                                          pa.array(np.maximum(key[kept], key[s]))], names=["a", "b"])
+
+    bucket = ["band", "bucket"]
+    placed = placed.withColumn("stray", F.expr("component != lead"))
+    blocks = (placed.groupBy(bucket).agg(F.count("*").alias("n"), F.count_if("stray").alias("strays")).where("strays > 0")
+              .select(*bucket, F.ceil(F.col("n") / BLOCK).alias("across"), F.ceil(F.col("strays") / BLOCK).alias("down")))
+    dealt = (placed.where("a != b").join(blocks, bucket)
+             .join(signed.select(F.col("key").alias("b"), "weight", "profile"), "b")
+             .withColumn("x", F.expr("pmod(xxhash64(b), across)")).withColumn("y", F.expr("pmod(xxhash64(b), down)"))
+             .select(*bucket, F.struct(F.col("b").alias("key"), "component", "stray", "weight", "profile").alias("text"),
+                     F.expr("""inline(concat(
+                         transform(sequence(0L, down - 1), i -> struct(x AS x, i AS y, false AS asks)),
+                         transform(filter(sequence(0L, across - 1), i -> stray), i -> struct(i AS x, y AS y, true AS asks))))""")))
+    texts = dealt.groupBy(*bucket, "x", "y").agg(F.collect_list(F.struct("text.*", "asks")).alias("texts"))
+    return map_batches(texts.select("texts"), run, "a bigint, b bigint").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
@@ -212,12 +272,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         "component", F.coalesce("component", "b"))
     lead = groups.select(F.col("node").alias("a"), F.col("component").alias("lead"))
     placed = placed.join(lead, "a", "left").withColumn("lead", F.coalesce("lead", "a"))
-    strays = placed.where("component != lead").select("band", "bucket", F.col("b").alias("s"), F.col("component").alias("c"))
-    rest = (placed.where("a != b").join(strays, ["band", "bucket"])
-            .where("component != c and (component = lead or b < s)")
-            .select(F.least("b", "s").alias("a"), F.greatest("b", "s").alias("b")).distinct())
     path = new_work_dir(spark, "links")
-    _similar(rest, texts, rarity, similarity).write.parquet(path)
+    _similar(_may_be_similar(placed, signed, similarity), texts, rarity, similarity).write.parquet(path)
     more = spark.read.parquet(path)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
