@@ -88,18 +88,28 @@ def clean_payments(spark: SparkSession, root: str) -> DataFrame:
 
 # Dimensions and fact
 
+def _replace_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish ``df`` as the newest version of a table in a new folder, and read it back."""
+    from retailstar.session import new_work_dir
+    from retailstar.sources.tables import table_sink
+
+    spark = df.sparkSession
+    return spark.read.parquet(table_sink(df, new_work_dir(spark, name), "replace", partition_by))
+
+
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One row per customer id from its newest landing file, keyed by the id's rank, with the load
-    time.
+    """Load the customer table: one row per customer id from its newest landing file, keyed by the
+    id's rank, with the load time. Ids whose newest rows disagree are written beside it.
     """
-    return _customer_dimension(cleaned(spark, root, "customers"))
+    _replace_table(customer_dimension_conflicts(spark, root), "dim_customers_conflicts")
+    return _replace_table(_customer_dimension(cleaned(spark, root, "customers")), "dim_customers")
 
 
 def product_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One row per product id with current price and cost, keyed by the id's rank, with the load
-    time.
+    """Load the product table: one row per product id with current price and cost, keyed by the id's
+    rank, with the load time.
     """
-    return _product_dimension(cleaned(spark, root, "products"))
+    return _replace_table(_product_dimension(cleaned(spark, root, "products")), "dim_products")
 
 
 def supplier_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -108,12 +118,13 @@ def supplier_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The sales fact: one row per order line and payment of its order, with surrogate and date
-    keys.
+    """Load the sales fact, partitioned by order month: one row per order line and payment of its
+    order, with surrogate and date keys.
     """
     from retailstar.operators.fact import FACT_COLUMNS
 
-    return star(spark, root, with_sales_key=True).fact_sales.select(*FACT_COLUMNS)
+    fact = star(spark, root, with_sales_key=True).fact_sales
+    return _replace_table(fact, "fact_sales", ("order_month",)).select(*FACT_COLUMNS)
 
 
 def sales_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -196,6 +207,32 @@ def supplier_profitability(spark: SparkSession, root: str) -> DataFrame:
     return product_plans.supplier_profitability(star(spark, root, lookups=("products",)), supplier_dimension(spark, root))
 
 
+# Orders as they stand now
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: amount due, amount paid, their difference and whether it is paid in full."""
+    from retailstar.plans import orders
+
+    f = feeds(spark, root)
+    return orders.payment_reconciliation(f.read("order_lines"), f.read("payments"), cleaned(spark, root, "products"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products delivered in the same order, with their lift over chance."""
+    from retailstar.plans import orders
+
+    return orders.products_bought_together(feeds(spark, root).read("order_lines"))
+
+
+def reorder_list(spark: SparkSession, root: str) -> DataFrame:
+    """Products at or below their reorder level on 2024-12-31, with supplier and 90 days of sales."""
+    from retailstar.plans import orders
+
+    f = feeds(spark, root)
+    return orders.reorder_list(f.read("products"), supplier_dimension(spark, root), f.read("order_lines"),
+                               as_of=dt.date(2024, 12, 31))
+
+
 # Customer reports
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
@@ -280,8 +317,8 @@ def order_lines_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the order line feed into a latest-version table in two arrival batches.
 
     Rows that arrived before the median arrival time are merged first, the
-    rest second, and the second batch is merged once more to show that a
-    re-run batch changes nothing. Returns the published table.
+    rest second, and the second batch is merged once more under its own name,
+    as a retried load would. Returns the published table.
     """
     from retailstar.operators.versions import read_current, upsert_into
     from retailstar.session import new_work_dir
@@ -295,7 +332,7 @@ def order_lines_upsert(spark: SparkSession, root: str) -> DataFrame:
     table = new_work_dir(spark, "order_lines_latest")
     upsert_into(spark, table, lines.filter(early), "batch-1")
     upsert_into(spark, table, lines.filter(~early), "batch-2")
-    upsert_into(spark, table, lines.filter(~early), "batch-2-again")
+    upsert_into(spark, table, lines.filter(~early), "batch-2")
     return read_current(spark, table)
 
 
@@ -337,9 +374,9 @@ def daily_etl_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_star_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create the typed star tables, load a freshly built star into them, and describe them.
+    """Drop and recreate the typed, empty star tables, and describe them.
 
-    One row per table: name, column count and rows loaded.
+    One row per table: name, column count and row count.
     """
     from pyspark.sql import functions as F
 
@@ -350,10 +387,6 @@ def create_star_tables(spark: SparkSession, root: str) -> DataFrame:
     location = new_work_dir(spark, "star_tables")
     database = "retail_star"
     create(spark, database, location)
-    s = star(spark, root, with_sales_key=True)
-    for name, df in s.tables().items():
-        cols = spark.table(f"{database}.{name}").columns
-        df.select(*cols).write.insertInto(f"{database}.{name}")
     return union_all([
         spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"),
@@ -372,10 +405,15 @@ ORDER BY d.year, d.month
 
 
 def ad_hoc_sql(spark: SparkSession, root: str) -> DataFrame:
-    """A caller's parameterised SQL over the star: delivered lines and revenue per month."""
+    """A caller's parameterised SQL over a published star: delivered lines and revenue per month."""
+    from retailstar.session import new_work_dir
     from retailstar.sources.sql import sql_query
+    from retailstar.sources.tables import read_star, write_pointer, write_star
 
-    return sql_query(spark, star(spark, root), AD_HOC_SQL, {"status": "delivered"})
+    folder = new_work_dir(spark, "star")
+    write_star(star(spark, root, with_sales_key=True), f"{folder}/first")
+    write_pointer(spark, folder, f"{folder}/first")
+    return sql_query(spark, read_star(spark, folder, CALENDAR), AD_HOC_SQL, {"status": "delivered"})
 
 
 # Source checks
@@ -428,7 +466,7 @@ def _star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def table_preview(spark: SparkSession, root: str) -> DataFrame:
     """The ten customers with the lowest ids, for eyeballing a load."""
     cols = ["customer_id", "first_name", "last_name", "email", "city", "state"]
-    return revenue_plans.table_preview(customer_dimension(spark, root), cols, 10, ["customer_id"])
+    return revenue_plans.table_preview(_customer_dimension(cleaned(spark, root, "customers")), cols, 10, ["customer_id"])
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -523,7 +561,7 @@ def check_formats(spark: SparkSession, root: str) -> DataFrame:
     """Customers with invalid email, phone or state formats."""
     from retailstar.quality.checks import check_formats as formats
 
-    return formats(customer_dimension(spark, root))
+    return formats(_customer_dimension(cleaned(spark, root, "customers")))
 
 
 # Run records

@@ -66,7 +66,8 @@ def test_upsert_publishes_versions(spark, scratch):
     t = lambda d: dt.datetime(2024, 1, d)
     table = f"{scratch}/lines"
     upsert_into(spark, table, _lines(spark, [(1, 1, "pending", t(1))]), "b1")
-    upsert_into(spark, table, _lines(spark, [(1, 1, "delivered", t(2)), (2, 1, "pending", t(2))]), "b2")
+    for _ in range(2):  # the second merge is a retry under the same name
+        upsert_into(spark, table, _lines(spark, [(1, 1, "delivered", t(2)), (2, 1, "pending", t(2))]), "b2")
     assert sorted((r.order_id, r.status) for r in read_current(spark, table).collect()) == [
         (1, "delivered"), (2, "pending")]
 

@@ -57,12 +57,14 @@ def test_product_conflicts_include_the_supplier(spark, data_dir):
     assert got == [(1, 2)]
 
 
-def test_star_tables_round_trip(spark, data_dir):
+def test_star_tables_are_empty_and_typed(spark, data_dir):
     root = f"{data_dir}/sf0.001"
+    runs.create_star_tables(spark, root).collect()
+    spark.sql("INSERT INTO retail_star.dim_dates (date_key, date_value) VALUES (1, DATE'2024-01-01')")
+    (day,) = spark.table("retail_star.dim_dates").collect()
+    assert day.is_holiday is False and day.created_at is not None
     got = {r.table_name: r for r in runs.create_star_tables(spark, root).collect()}
-    star = runs.star(spark, root, with_sales_key=True)
-    for name, df in star.tables().items():
-        assert got[name].row_count == df.count()
+    assert {r.row_count for r in got.values()} == {0} and len(got) == 4
     assert got["fact_sales"].column_count == 19
     types = {f.name: f.dataType.simpleString() for f in spark.table("retail_star.fact_sales").schema.fields}
     assert types["unit_price"] == "decimal(10,2)" and types["sales_key"] == "bigint"
