@@ -112,15 +112,15 @@ def test_profiles_never_understate_what_texts_share():
     rng = np.random.default_rng(1)
     rarity = rng.uniform(1, 12, near.FREQUENCY_BUCKETS).astype(np.float32)
     words = [f"w{i}" for i in rng.integers(0, 300, 400)]
-    # the last text is so long that its weights exceed half precision
-    texts = [" ".join(words), " ".join(words[:150] + ["new"] + words[151:]), "", "one two", " ".join(words[50:]),
-             " ".join(f"v{i}" for i in range(900_000))]
+    texts = [" ".join(words), " ".join(words[:150] + ["new"] + words[151:]), "", "one two", " ".join(words[50:])]
     owner, features, weights = near.shingles(texts, rarity)
-    shares = near.profiles(owner, features, weights, len(texts)).astype(np.float64)
-    for i in range(len(texts)):
-        for j in range(i):
-            x, y = owner == i, owner == j
-            _, a, b = np.intersect1d(features[x], features[y], return_indices=True)
-            shared = np.minimum(weights[x][a], weights[y][b]).sum()
-            assert np.minimum(shares[i], shares[j]).sum() >= shared - 1e-6
-    assert not shares[2].any() and np.isinf(shares[5]).any()
+    for weights in (weights, weights * 1e4):  # the second ones exceed half precision
+        shares = near.profiles(owner, features, weights, len(texts)).astype(np.float64)
+        for i in range(len(texts)):
+            for j in range(i):
+                x, y = owner == i, owner == j
+                _, a, b = np.intersect1d(features[x], features[y], return_indices=True)
+                shared = np.minimum(weights[x][a], weights[y][b]).sum()
+                assert np.minimum(shares[i], shares[j]).sum() >= shared - 1e-6
+        assert not shares[2].any()
+    assert np.isinf(shares).any()
