@@ -4,12 +4,17 @@ Numbers, names and units are replaced by typed placeholders. The rest of a
 question is its template, and windows of eight template words are looked up in
 the documents by hash. A match counts only if the placeholders are filled
 consistently: wherever the question repeats a name or number, the document
-must repeat one too. Windows made mostly of placeholders are never looked up.
+must repeat one too. Templates made mostly of placeholders say too little and
+are not looked up.
+
+Windows are also looked up by their plain words in any letter case. That finds
+copies whose capitals differ and questions made mostly of names and numbers.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -54,7 +59,7 @@ def _token_code(token: str) -> int:
         flags |= int(NUMBER)
     elif word.lower() in UNITS:
         flags |= int(UNIT)
-    return (xxhash.xxh3_64_intdigest(word.lower()) & ~15) | flags
+    return (xxhash.xxh3_64_intdigest(word.casefold()) & ~15) | flags
 
 
 _codes = Codes(_token_code)
@@ -96,8 +101,37 @@ def _windows(text: Canonical, n: int) -> tuple[np.ndarray, np.ndarray]:
     return ngrams(text.template, n)[useful], np.flatnonzero(useful)
 
 
+def _plain_windows(text: Canonical, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of n tokens that lie in one text, without placeholders, and their positions."""
+    inside, _ = ngram_owner(text.counts, n)
+    return ngrams(text.value, n)[inside], np.flatnonzero(inside)
+
+
+@dataclass
+class Index:
+    """Hashes of the questions' windows in ascending order, and the place of each window's first token."""
+
+    hashes: np.ndarray
+    places: np.ndarray
+    present: np.ndarray  # which leading bits occur among the hashes
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, places: np.ndarray) -> Index:
+        order = np.argsort(hashes, kind="stable")
+        present = np.zeros(1 << 22, bool)
+        present[hashes >> np.uint64(42)] = True
+        return cls(hashes[order], places[order], present)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are known, and the range of entries that each of those has."""
+        maybe = np.flatnonzero(self.present[hashes >> np.uint64(42)])
+        first, last = (np.searchsorted(self.hashes, hashes[maybe], side) for side in ("left", "right"))
+        hit = last > first
+        return maybe[hit], first[hit], last[hit]
+
+
 class Questions:
-    """A block of benchmark questions, indexed by the hashes of their template windows."""
+    """A block of benchmark questions, indexed by the hashes of their windows, as templates and as plain words."""
 
     def __init__(self, ids: list, texts: list[str]):
         self.ids, self.text = ids, canonical(texts)
@@ -106,42 +140,48 @@ class Questions:
         self.owner = np.repeat(np.arange(len(counts)), counts)
         self.index = {}
         for n in sorted({*np.minimum(counts[counts >= SHORTEST], WINDOW).tolist()}):
-            hashes, places = _windows(self.text, n)
-            right = np.minimum(counts, WINDOW)[self.owner[places]] == n
-            order = np.argsort(hashes[right], kind="stable")
-            hashes, places = hashes[right][order], places[right][order]
-            present = np.zeros(1 << 22, bool)
-            present[hashes >> np.uint64(42)] = True
-            self.index[n] = hashes, places, present
+            both = []
+            for hashes, places in (_windows(self.text, n), _plain_windows(self.text, n)):
+                right = np.minimum(counts, WINDOW)[self.owner[places]] == n
+                both.append(Index.of(hashes[right], places[right]))
+            self.index[n] = both
 
     def matches(self, text: Canonical) -> Iterator[tuple[int, int, float, int]]:
         """(text, question, covered share, changed slots) of all consistent matches."""
+        ends = np.cumsum(text.counts)
+        covered, same, changed = defaultdict(set), defaultdict(set), defaultdict(set)
         found = []
-        for n, (known, places, present) in self.index.items():
+        for n, (templates, plain) in self.index.items():
             hashes, at = _windows(text, n)
-            maybe = np.flatnonzero(present[hashes >> np.uint64(42)])
-            first, last = (np.searchsorted(known, hashes[maybe], side) for side in ("left", "right"))
-            hit = np.flatnonzero(last > first)
-            for lo, hi, place in zip(first[hit].tolist(), last[hit].tolist(), at[maybe[hit]].tolist(), strict=True):
-                found += [(place, p, n) for p in places[lo:hi].tolist()]
-        if not found:
-            return
-        place, question_place, size = np.array(found).T
-        document = np.searchsorted(np.cumsum(text.counts), place, "right")
-        question = self.owner[question_place]
-        # windows of one match keep their distance between document and question
-        order = np.lexsort((question_place, place - question_place, question, document))
-        pair = document[order] * len(self.ids) + question[order]
-        pairs, owner = np.unique(pair, return_inverse=True)
-        for part, which in zip(grouped(owner, len(pairs)), pairs.tolist(), strict=True):
-            d, q = divmod(which, len(self.ids))
-            covered, changed = self._cover(text, place[order][part], question_place[order][part], size[order][part])
-            share = covered / int(self.text.counts[q])
+            for i, lo, hi in zip(*(x.tolist() for x in templates.find(hashes)), strict=True):
+                found += [(int(at[i]), p, n) for p in templates.places[lo:hi].tolist()]
+            hashes, at = _plain_windows(text, n)
+            which, first, last = plain.find(hashes)
+            # a window that a document repeats covers no more than once
+            for d, lo, hi in {*zip(np.searchsorted(ends, at[which], "right").tolist(), first.tolist(), last.tolist(),
+                                   strict=True)}:
+                for p in plain.places[lo:hi].tolist():
+                    same[d, int(self.owner[p])].update(range(p, p + n))
+        if found:
+            place, question_place, size = np.array(found).T
+            document = np.searchsorted(ends, place, "right")
+            question = self.owner[question_place]
+            # windows of one match keep their distance between document and question
+            order = np.lexsort((question_place, place - question_place, question, document))
+            pair = document[order] * len(self.ids) + question[order]
+            pairs, owner = np.unique(pair, return_inverse=True)
+            for part, which in zip(grouped(owner, len(pairs)), pairs.tolist(), strict=True):
+                key = divmod(which, len(self.ids))
+                tokens, slots = self._cover(text, place[order][part], question_place[order][part], size[order][part])
+                covered[key] |= tokens
+                changed[key] |= slots
+        for d, q in sorted(covered.keys() | same.keys()):
+            share = len(covered[d, q] | same[d, q]) / int(self.text.counts[q])
             if share >= LEAST_COVER:
-                yield d, q, share, changed
+                yield d, q, share, len(changed[d, q] - same[d, q])
 
-    def _cover(self, text: Canonical, place: np.ndarray, question: np.ndarray, size: np.ndarray) -> tuple[int, int]:
-        """How many of the question's tokens consistent runs of windows cover, and how many slots differ there."""
+    def _cover(self, text: Canonical, place: np.ndarray, question: np.ndarray, size: np.ndarray) -> tuple[set, set]:
+        """The question's tokens that consistent runs of template windows cover, and the slots that differ there."""
         covered, changed = set(), set()
         shifts, owner = np.unique(place - question, return_inverse=True)
         for shift, part in zip(shifts.tolist(), grouped(np.sort(owner), len(shifts)), strict=True):
@@ -152,7 +192,7 @@ class Questions:
             if len({*zip(ours, theirs, strict=True)}) == len({*ours}):  # each value stands for one value
                 covered.update(tokens.tolist())
                 changed.update(s for s, a, b in zip(slots.tolist(), ours, theirs, strict=True) if a != b)
-        return len(covered), len(changed)
+        return covered, changed
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def test_questions_are_found_with_other_names_and_numbers(spark):
     benchmark = spark.createDataFrame([(1, question), (2, None), (3, "Too short")], "item_id bigint, text string")
     found = {r.doc_id: r for r in find_questions(spark.createDataFrame(
         list(enumerate(docs)), "doc_id bigint, text string"), benchmark).collect()}
-    assert {0, 1} <= set(found) <= {0, 1, 2, 6}
+    assert {0, 1, 6} <= set(found) <= {0, 1, 2, 6}
+    assert found[6].cover == 1 and found[6].changed == 0
     assert found[0].changed == 0 and found[1].changed >= 4 and found[0].cover > 0.9
 
 
