@@ -110,6 +110,14 @@ def test_questions_are_found_with_other_names_and_numbers(spark):
     assert found[0].changed == 0 and found[1].changed >= 4 and found[0].cover > 0.9
 
 
+def test_questions_made_mostly_of_names_and_numbers_are_found(spark):
+    questions = ["Add 12 7 19 30 4 34 51 and 8", "Seat Anna Bell, Carl Dorn, Eva Falk, Gerd Hahn and Ida Jung"]
+    docs = [f"Some text before it. {q} And some after it." for q in questions] + ["Add 13 9 22 31 5 36 52 and 9"]
+    found = find_questions(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"),
+                           spark.createDataFrame(list(enumerate(questions)), "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.cover, r.changed) for r in found} == {(0, 0, 1.0, 0), (1, 1, 1.0, 0)}
+
+
 def test_gumbel_draw_takes_exactly_k_and_prefers_heavy_rows(spark):
     weights = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, 5.0).when(
         F.col("id") % 10 == 1, None).otherwise(0.0).alias("log_weight"))
