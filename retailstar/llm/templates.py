@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.batches import map_batches, slices, texts_of
-from retailstar.llm.word_codes import Codes, grouped, ngram_owner, ngrams
+from retailstar.llm.word_codes import Codes, grouped, mix, ngram_owner, ngrams
 
 WINDOW = 8
 SHORTEST = 4  # words of the shortest question that is looked for; it must occur whole
@@ -94,11 +94,21 @@ def canonical(texts: list[str]) -> Canonical:
 
 
 def _windows(text: Canonical, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the windows of n tokens that lie in one text and are at least half words, and their positions."""
+    """Hashes of the windows of n tokens that lie in one text and are at least half words, and their positions.
+
+    A question may start at any token. If only what stands before a window, such
+    as a heading or a list mark, makes its first word a name or unit, the window
+    is returned a second time with that word itself.
+    """
     inside, _ = ngram_owner(text.counts, n)
+    size = len(inside)
     slots = np.cumsum(np.concatenate([[0], text.slot]))
-    useful = inside & (2 * (slots[n:] - slots[:-n] if len(slots) > n else slots[:0]) <= n)
-    return ngrams(text.template, n)[useful], np.flatnonzero(useful)
+    filled = slots[n:] - slots[:-n] if size else slots[:0]
+    first, rest = text.template[:size], ngrams(text.template, n - 1)[1:]
+    useful = np.flatnonzero(inside & (2 * filled <= n))
+    opening = np.flatnonzero(inside & text.slot[:size] & (first != PLACEHOLDERS[NUMBER]) & (2 * (filled - 1) <= n))
+    return (mix(np.concatenate([first[useful] ^ rest[useful], text.value[opening] ^ rest[opening]])),
+            np.concatenate([useful, opening]))
 
 
 def _plain_windows(text: Canonical, n: int) -> tuple[np.ndarray, np.ndarray]:

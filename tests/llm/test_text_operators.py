@@ -118,6 +118,14 @@ def test_questions_made_mostly_of_names_and_numbers_are_found(spark):
     assert {(r.doc_id, r.item_id, r.cover, r.changed) for r in found} == {(0, 0, 1.0, 0), (1, 1, 1.0, 0)}
 
 
+@pytest.mark.parametrize("before", ["", "A heading\n", "- ", "1) ", "Question: ", "as he asked "])
+def test_short_questions_are_found_behind_any_text(spark, before):
+    docs = [before + "How many loaves did Tom sell?", before + "How many loaves did Eve sell?", before + "How many did Tom sell?"]
+    found = find_questions(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"),
+                           spark.createDataFrame([(1, "How many loaves did Tom sell?")], "item_id bigint, text string"))
+    assert {(r.doc_id, r.cover, r.changed) for r in found.collect()} == {(0, 1.0, 0), (1, 1.0, 1)}
+
+
 def test_gumbel_draw_takes_exactly_k_and_prefers_heavy_rows(spark):
     weights = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, 5.0).when(
         F.col("id") % 10 == 1, None).otherwise(0.0).alias("log_weight"))
