@@ -31,6 +31,8 @@ INLINE = frozenset("""
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no text of the page.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object select textarea button".split())
+# Elements that may stand in a head; any other one ends it, as text does, since its closing tag is optional.
+IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 # An opening tag of the first kind ends an open element of the second.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -83,7 +85,13 @@ class _Reader(HTMLParser):
                 f"sentence:{text[-1] in '.!?…:;”\"'}"], any(o.main for o in self._stack)))
         self._text, self._linked = [], 0
 
+    def _end_head(self) -> None:
+        if self._stack and self._stack[-1].tag == "head":
+            self._close(len(self._stack) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self._text.append(" ")
         if tag not in INLINE:
@@ -120,6 +128,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._hidden:
             self._text.append(data)
             self._linked += len(data) * (self._links > 0)

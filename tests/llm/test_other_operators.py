@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components
@@ -62,6 +63,16 @@ def test_page_text(spark):
     assert found == {1: ("A & B\nFirst part.\nSecond.", 25), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+@pytest.mark.parametrize("body", ["<body class=a>", "<div>", ""])
+def test_a_head_ends_without_its_closing_tag(body):
+    head = ("<!doctype html><html><head><meta charset=utf-8><title>T</title>\n<style>p{}</style>"
+            "<noscript><img src=a><p>hidden</p></noscript>")
+    rest = "First.<p>Second.</p><footer>Third</footer>"
+    assert [b.text for b in blocks(head + body + rest)] == ["First.", "Second.", "Third"]
+    if body:
+        assert blocks(head + body + rest) == blocks(head + "</head>" + body + rest)
+
+
 def test_field_labels_pages_that_it_was_not_trained_on():
     pages = labelled_pages()
     right = total = 0
