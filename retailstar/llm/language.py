@@ -25,7 +25,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8  # of each width
 WINDOW = 192
 UNDETERMINED = "und"
-TRAINING_TEXTS = 4000  # about so many labelled texts are drawn for training
+TRAINING_TEXTS = 1000  # of each language, about so many labelled texts are drawn for training, or all if it has fewer
 TRAINING_WINDOWS = 4  # of each text, evenly spread
 CHUNK = 256  # windows handled at once, so that the arrays stay in the processor's cache
 
@@ -63,12 +63,15 @@ class Network:
 
     def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 1200, batch: int = 64, rate: float = 0.01,
             seed: int = 0) -> None:
-        """Adam on the cross-entropy of random batches."""
+        """Adam on the cross-entropy of random batches, in which all languages are equally likely."""
         rng = np.random.default_rng(seed)
+        order, sizes = np.argsort(y, kind="stable"), np.bincount(y)
+        starts = np.cumsum(sizes) - sizes
         weights = [*self.filters, self.bias, self.dense, self.dense_bias]
         first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
         for step in range(1, steps + 1):
-            rows = rng.integers(0, len(x), batch)
+            some = rng.integers(0, len(sizes), batch)
+            rows = order[starts[some] + rng.integers(0, sizes[some])]
             data, tops, places = x[rows], [], []
             for width, table in zip(WIDTHS, self.filters, strict=True):
                 size = WINDOW - width + 1
@@ -122,9 +125,10 @@ class Network:
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", most: int = TRAINING_TEXTS,
           seed: int = 0) -> Network:
-    """Train on about ``most`` rows with a label, an even draw by the hash of their ids.
+    """Train on about ``most`` texts of each label, an even draw by the hash of their ids and texts.
 
-    Only ``TRAINING_WINDOWS`` windows of each drawn text reach the driver.
+    A label with fewer texts gives all of them, so every language is learned,
+    however rare. Only ``TRAINING_WINDOWS`` windows of each drawn text reach the driver.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,11 +138,14 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", most: in
             yield pa.RecordBatch.from_arrays(
                 [part.column("label"), pa.array([w.tobytes() for w in kept], pa.binary())], names=["label", "data"])
 
-    rows = labelled.where(F.col(label).isNotNull())
-    share = min(1.0, most / max(1, rows.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30))
-    drawn = (rows.where((draw < int(share * (1 << 30))) & F.col(text).isNotNull())
-             .select(F.col(label).cast("string").alias("label"), F.col(text).alias("text")))
+    rows = (labelled.where(F.col(label).isNotNull() & (F.col(text) != ""))
+            .select("doc_id", F.col(label).cast("string").alias("label"), F.col(text).alias("text")))
+    sizes = rows.groupBy("label").count().collect()  # one row per language
+    if not sizes:
+        return Network.new([], seed)
+    shares = F.create_map(*(F.lit(v) for r in sizes for v in (r["label"], int(min(1.0, most / r["count"]) * (1 << 30)))))
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30))
+    drawn = rows.where(draw < shares[F.col("label")]).select("label", "text")
     table = map_batches(drawn, cut, "label string, data binary").toPandas()
     table = table[table["data"].str.len() > 0].sort_values(["data", "label"])
     languages = sorted(table["label"].unique())

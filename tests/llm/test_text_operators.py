@@ -147,6 +147,17 @@ def test_resampling_and_languages_on_held_out_rows(spark, data_dir):
     assert (rows["lang"] == rows["lang_pred"]).mean() > 0.95
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.expr(
+        "if(id % 10000 = 7, 'fi', if(id % 2 = 0, 'en', 'de')) AS lang")).withColumn("text", F.expr(
+            "concat(CASE lang WHEN 'fi' THEN 'kaikki ihmiset syntyvat vapaina ' WHEN 'en' THEN 'all people are born free ' "
+            "ELSE 'alle menschen sind frei geboren ' END, doc_id)"))
+    network = train(docs)
+    assert network.languages == ["de", "en", "fi"]
+    found = identify(docs.where("doc_id % 1000 < 10"), network).join(docs, "doc_id")
+    assert found.where("lang != lang_pred").count() == 0
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !?", "en"), (4, "the end", None)],
                                  "doc_id bigint, text string, lang string")
