@@ -15,9 +15,6 @@ from retailstar.llm import bpe, importance, language, near_duplicates, templates
 from retailstar.llm.queries import tokenizer_path
 from retailstar.session import new_work_dir
 
-# Below this probability of its likeliest language, a text is taken for no language at all.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -26,8 +23,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those in no language that the labelled ones teach."""
     found = language.identify_documents(docs)
-    return _without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED)
-                                      | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+    return _without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

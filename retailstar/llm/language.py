@@ -6,6 +6,9 @@ turns those into a probability per language. A text's probabilities are the mean
 
 Bytes are one-hot, so a filter is a table of weights by byte, and applying it
 is a sum of table rows. Training updates the rows behind the greatest values.
+
+A softmax always favours some language. Whether a text is in any taught one at
+all is told by its letter triples: in another language, far more of them are new.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ TRAINING_TEXTS = 1000  # of each language, about so many labelled texts are draw
 TRAINING_WINDOWS = 4  # of each text, evenly spread
 CHUNK = 256  # windows handled at once, so that the arrays stay in the processor's cache
 
+CELLS = 1 << 16  # entries of the table of letter triples
+RARE = 20_000  # a triple seen less than once in so many counts as new, which forgives stray foreign words in training
+
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -38,6 +44,67 @@ def windows(text: str) -> np.ndarray:
     return np.frombuffer(data.ljust(-(-len(data) // WINDOW) * WINDOW), np.uint8).reshape(-1, WINDOW)
 
 
+# Bytes of letters as they are, all others as blanks.
+_LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
+
+
+def triples(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of the windows' byte triples, and which of them lie in one word or at its border."""
+    data = _LETTERS[x]
+    left, middle, right = data[:, :-2], data[:, 1:-1], data[:, 2:]
+    return (left << 16 | middle << 8 | right) * np.uint32(2654435761) >> 16, middle != 32
+
+
+@dataclass
+class Familiar:
+    """Which triples each language has, and the greatest share of new ones that its texts are expected to have."""
+
+    known: np.ndarray
+    most_new: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[np.ndarray], classes: np.ndarray, n: int) -> Familiar:
+        """Set the limits from labelled texts, each held out from what its language is known by.
+
+        A language's limit lies a third of the way from the share of new triples
+        in its own texts to that of the nearest other language, as if that were
+        left out of training. Its own texts read backwards are one more such language.
+        """
+        total, backwards = np.zeros((n, CELLS)), np.zeros((n, CELLS))
+        cells = []
+        for part, k in zip(parts, classes, strict=True):
+            found, inside = triples(part)
+            cells.append(np.unique(found[inside], return_counts=True))
+            total[k, cells[-1][0]] += cells[-1][1]
+            found, inside = triples(part[:, ::-1])
+            backwards[k] += np.bincount(found[inside], minlength=CELLS)
+        sizes = np.maximum(total.sum(axis=1), 1)
+        known = total > sizes[:, None] / RARE
+        shares = [[] for _ in range(n)]
+        for (found, counts), k in zip(cells, classes, strict=True):
+            if len(found):
+                new = total[k, found] - counts <= sizes[k] / RARE
+                shares[k].append(counts[new].sum() / counts.sum())
+        own = np.array([np.quantile(s, 0.99) if s else 1.0 for s in shares])
+        others = total @ ~known.T / sizes[:, None]  # the new share of each row's language in each column's
+        np.fill_diagonal(others, (backwards * ~known).sum(axis=1) / sizes)
+        return cls(known, own + np.maximum(others.min(axis=0) - own, 0) / 3)
+
+    def fits(self, x: np.ndarray, counts: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Whether each text, of ``counts`` windows, may be in its language; short texts get the benefit of the doubt."""
+        new, total = np.zeros(len(x)), np.zeros(len(x))
+        of_window = np.repeat(language, counts)
+        for at in range(0, len(x), CHUNK):
+            cells, inside = triples(x[at:at + CHUNK])
+            total[at:at + CHUNK] = inside.sum(axis=1)
+            new[at:at + CHUNK] = (inside & ~self.known[of_window[at:at + CHUNK, None], cells]).sum(axis=1)
+        starts = np.cumsum(counts) - counts
+        new, total = np.add.reduceat(new, starts), np.add.reduceat(total, starts)
+        most = self.most_new[language]
+        # neighbouring triples share letters, so a new word brings about three at once
+        return new <= total * most + 3 * np.sqrt(3 * total * most * (1 - most)) + 3
+
+
 @dataclass
 class Network:
     """The weights: ``filters[w]`` has the shape (width, 256, FILTERS)."""
@@ -47,6 +114,7 @@ class Network:
     bias: np.ndarray
     dense: np.ndarray
     dense_bias: np.ndarray
+    familiar: Familiar | None = None
 
     @classmethod
     def new(cls, languages: list[str], seed: int) -> Network:
@@ -154,14 +222,15 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", most: in
         parts = [np.frombuffer(d, np.uint8).reshape(-1, WINDOW) for d in table["data"]]
         classes = np.repeat([languages.index(name) for name in table["label"]], [len(p) for p in parts])
         network.fit(np.concatenate(parts), classes, seed=seed)
+        network.familiar = Familiar.of(parts, [languages.index(name) for name in table["label"]], len(languages))
     return network
 
 
 def identify(docs: DataFrame, network: Network, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``lang_pred`` and ``score`` (the language's probability) for every whole text.
 
-    A text without a letter, or null, gets ``und`` with score 0, and so does
-    every text if the network has learned no language.
+    A text without a letter, or null, gets ``und`` with score 0, and so does a
+    text in none of the languages that the network has learned.
     """
     model = docs.sparkSession.sparkContext.broadcast(network)
 
@@ -176,10 +245,17 @@ def identify(docs: DataFrame, network: Network, key: str = "doc_id", text: str =
             best, score = np.full(len(texts), -1), np.zeros(len(texts))
             some = np.flatnonzero(counts)
             if len(some):
-                found = net.probabilities(np.concatenate(data), tables)
+                every = np.concatenate(data)
+                found = net.probabilities(every, tables)
                 starts = (np.cumsum(counts) - counts)[some]
                 mean = np.add.reduceat(found, starts, axis=0) / counts[some, None]
                 best[some], score[some] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
+                strange = some[~net.familiar.fits(every, counts[some], best[some])]
+                for k in range(len(net.languages)):  # a text goes only if it is strange to every language
+                    if len(strange):
+                        theirs = np.concatenate([data[i] for i in strange])
+                        strange = strange[~net.familiar.fits(theirs, counts[strange], np.full(len(strange), k))]
+                best[strange], score[strange] = -1, 0
             yield pa.RecordBatch.from_arrays(
                 [part.column("key"), pa.array(names[best], pa.string()), pa.array(score)],
                 names=["key", "lang_pred", "score"])
