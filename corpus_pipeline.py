@@ -16,31 +16,45 @@ from retailstar.llm.queries import tokenizer_path
 from retailstar.session import new_work_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a hash of id and text as ``doc_id``, which tells apart those with a null or repeated id."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose key is not among the ``doc_id`` of ``rejected``."""
+    return (docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+            .join(rejected.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those in no language that the labelled ones teach."""
-    found = language.identify_documents(docs)
+    found = language.identify_documents(_keyed(docs))
     return _without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the sample of documents that resemble those labelled as good."""
-    chosen = importance.resample(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    keys = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).distinct()
+    labels = labels.join(keys, "doc_id").select(F.col("row_key").alias("doc_id"), "quality")
+    chosen = importance.resample(_keyed(docs), labels)
     return _without(docs, chosen.where("not sampled"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each class of near-duplicates, once if its row is repeated."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return _without(docs, classes.where("doc_id != class_id")).dropDuplicates(["doc_id"])
+    """Keep the document of least id of each class of near-duplicates, once if its id and text are repeated."""
+    classes = near_duplicates.near_duplicate_classes(_keyed(docs)).select(F.col("doc_id").alias("row_key"), "class_id")
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = (classes.distinct().join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+            .groupBy("class_id").agg(first.alias("first")).select("first.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark question."""
-    return _without(docs, templates.find_questions(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    return _without(docs, templates.find_questions(_keyed(docs), spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
