@@ -32,9 +32,8 @@ def texts_of(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
-def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
-    """``df.mapInArrow(run, schema)`` with this library importable in the tasks.
+def _import_in_tasks(df: DataFrame) -> None:
+    """Make this library importable in the tasks of ``df``.
 
     Where it runs from a source folder, the tasks' Python gets that folder in
     its path; where it is installed on the executors, nothing changes.
@@ -44,4 +43,16 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` with this library importable in the tasks."""
+    _import_in_tasks(df)
     return df.mapInArrow(run, schema)
+
+
+def map_groups(df: DataFrame, keys: list[str], run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``df.groupBy(keys).applyInArrow(run, schema)`` with this library importable in the tasks."""
+    _import_in_tasks(df)
+    return df.groupBy(*keys).applyInArrow(run, schema)

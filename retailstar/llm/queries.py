@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import (bpe, importance, language, licenses, near_duplicates, page_text, templates, token_files,
-                            top_vectors)
+from retailstar.llm import (bpe, filter_audit, importance, language, licenses, near_duplicates, nearest_vectors, page_text,
+                            source_divergence, templates, token_files, top_vectors)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,18 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     return language.identify_documents(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in each of the 120 orders that they can run in."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def source_divergence_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their terms, and the terms typical of each."""
+    return source_divergence.compare_sources(_table(spark, folder, "documents"))
+
+
+def nearest_by_hashing(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 nearest others that cross-polytope hashing finds."""
+    return nearest_vectors.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
