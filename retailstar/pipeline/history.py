@@ -8,12 +8,14 @@ ordinary aggregates.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.functions.text import ntz
 from retailstar.quality.checks import union_all
+from retailstar.schemas import FEEDS
 
 # Advice attached to the four known error types of the load.
 ERROR_ADVICE = {
@@ -95,6 +97,23 @@ def record_run(metrics: DataFrame, history_path: str, started_at: dt.datetime,
     return row
 
 
+def record_outcome(spark: SparkSession, history_path: str, job_name: str, run_id: int, started_at: dt.datetime,
+                   error: Exception | None = None, records: int | None = None, score: float | None = None) -> None:
+    """Append a finished run to ``<history_path>/etl_runs`` and, if it failed, its error to ``<history_path>/etl_errors``.
+
+    Both tables have the layout of the feeds of these names, so ``latest_run``
+    and ``error_summary`` read them. The error's type is that of the exception.
+    """
+    finished = dt.datetime.now()
+    folder = history_path.rstrip("/")
+    run = (run_id, job_name, started_at, finished, "failed" if error else "success", (finished - started_at).total_seconds(),
+           records, score, None)
+    spark.createDataFrame([run], FEEDS["etl_runs"]).write.mode("append").parquet(f"{folder}/etl_runs")
+    if error:
+        row = (time.time_ns() // 1000, run_id, finished, type(error).__name__, job_name, "ERROR", str(error))
+        spark.createDataFrame([row], FEEDS["etl_errors"]).write.mode("append").parquet(f"{folder}/etl_errors")
+
+
 def latest_run(history: DataFrame) -> DataFrame:
     """Per job: number of runs and the newest run (latest start, ties by higher run id)."""
     newest = F.max(F.struct("started_at", "run_id", "finished_at", "status", "quality_score"))

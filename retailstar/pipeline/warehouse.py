@@ -45,13 +45,16 @@ VALIDATION = {
 SALES_FEEDS = ("customers", "products", "order_lines", "payments")
 
 
-def validate_feeds(raw: dict[str, DataFrame], max_null_pct: float = 5.0) -> dict[str, DataFrame]:
-    """Validate each feed; raise ``QualityError`` on an empty feed, missing column or NULL excess."""
+def validate_feeds(raw: dict[str, DataFrame], max_null_pct: float = 5.0, validation: dict = VALIDATION) -> dict[str, DataFrame]:
+    """Validate each feed; raise ``DataValidationError`` on an empty feed, missing column or NULL excess."""
     results = {}
     for name, df in raw.items():
-        required, optional = VALIDATION[name]
+        required, optional = validation[name]
         res = checks.validate_table(df, required, 1, max_null_pct, optional)
-        checks.enforce_validation(df, res, required, 1)
+        try:
+            checks.enforce_validation(df, res, required, 1)
+        except checks.DataValidationError as e:
+            raise checks.DataValidationError(f"{name}: {e}") from e
         results[name] = res
     return results
 
@@ -70,20 +73,21 @@ class BuildResult:
 
 def build_warehouse(spark: SparkSession, feeds: FeedStore, target: str,
                     calendar: Calendar = Calendar(), run_id: int | None = None,
-                    history_path: str | None = None, loaded_at: dt.datetime | None = None) -> BuildResult:
+                    history_path: str | None = None, loaded_at: dt.datetime | None = None,
+                    validation: dict = VALIDATION) -> BuildResult:
     """Full refresh of the star under ``target``; publish only when the quality gate passes.
 
     Steps: validate the four sales feeds, clean them, write the customer,
     product and date dimensions and the fact (partitioned by order month) to
     ``<target>/runs/<id>``, run the quality suite and score on the written
     tables, publish the run folder if the gate passes, and append a run record
-    to ``history_path`` when given.
+    to ``history_path`` when given. ``feeds`` is anything that reads a feed by name.
     """
     started = dt.datetime.now()
     loaded_at = loaded_at or started
     run_id = run_id if run_id is not None else int(time.time())
     raw = {name: feeds.read(name) for name in SALES_FEEDS}
-    validate_feeds(raw)
+    validate_feeds(raw, validation=validation)
     clean = {name: cleaning.CLEANERS[name](df) for name, df in raw.items()}
 
     from retailstar.concurrency import run_together
@@ -197,8 +201,10 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
     warn), source audit (critical issues fail it), warehouse build (a failed
     quality gate fails it after its score is recorded), warehouse audit
     (critical issues fail it), lineage and the run record. Later steps are
-    skipped once one fails. Only one run holds ``<target>/_RUNNING``.
+    skipped once one fails. Only one run holds ``<target>/_RUNNING``. Every run
+    is recorded under ``<target>/history``, with its error if it failed.
     """
+    started, error, built = dt.datetime.now(), None, {}
     run_id = run_id if run_id is not None else int(time.time())
     log = StepLog()
     history_path = f"{target.rstrip('/')}/history"
@@ -219,9 +225,10 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
 
             def build():
                 res = build_warehouse(spark, feeds, target, calendar, run_id, history_path)
+                built.update(records=res.star.fact_sales.count(), score=res.score["score"])
                 if not res.published:
                     # the score is already in the run history; the run stops here
-                    raise checks.QualityError(
+                    raise checks.DataQualityError(
                         f"quality gate failed ({res.score['passed']} of {res.score['total']} checks passed); "
                         "the previous star stays published")
                 return res
@@ -230,7 +237,7 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
             def warehouse_audit():
                 row = checks.warehouse_audit(result.star.tables()).first()
                 if row["critical"]:
-                    raise checks.QualityError("critical warehouse issues: " + ", ".join(
+                    raise checks.DataQualityError("critical warehouse issues: " + ", ".join(
                         f"{k}={row[k]}" for k in row.asDict() if not k.endswith("_count") and k != "critical" and row[k]))
             _attempt(log, "run_data_quality_checks", warehouse_audit, retries, retry_delay)
 
@@ -239,7 +246,10 @@ def daily_etl_run(spark: SparkSession, feeds: FeedStore, target: str, as_of: dt.
                     .write.mode("append").parquet(f"{history_path}/lineage")
             _attempt(log, "generate_data_lineage", lineage, retries, retry_delay)
         except Exception as e:
+            error = e
             # a failed step is already logged; anything else is recorded here
             if not log.rows or log.rows[-1][1] != "failed":
                 log.add("run", "failed", 1, dt.datetime.now(), f"{type(e).__name__}: {e}")
+        history.record_outcome(spark, history_path, "daily_load", run_id, started, error,
+                               built.get("records"), built.get("score"))
     return log.frame(spark, run_id)

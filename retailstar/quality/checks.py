@@ -37,6 +37,14 @@ class QualityError(RuntimeError):
     """Raised when a check that gates a run fails."""
 
 
+class DataValidationError(QualityError):
+    """A landed feed can't be loaded as it is."""
+
+
+class DataQualityError(QualityError):
+    """The loaded star fails a check."""
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -85,17 +93,17 @@ def enforce_validation(df: DataFrame, results: DataFrame, required: list[str],
     """Raise when the table lacks a required column, is too short, or any column failed."""
     missing = [c for c in required if c not in df.columns]
     if missing:
-        raise QualityError(f"missing required columns: {missing}")
+        raise DataValidationError(f"missing required columns: {missing}")
     summary = results.agg(F.max("total_rows").alias("rows"),
                           F.collect_list(F.when(F.col("status") == FAIL, F.col("column_name"))).alias("failed")
                           ).first()
     rows = summary["rows"] or 0
     if rows == 0:
-        raise QualityError("table is empty")
+        raise DataValidationError("table is empty")
     if rows < min_rows:
-        raise QualityError(f"table has {rows} rows, fewer than {min_rows}")
+        raise DataValidationError(f"table has {rows} rows, fewer than {min_rows}")
     if summary["failed"]:
-        raise QualityError(f"columns over the null limit: {sorted(summary['failed'])}")
+        raise DataValidationError(f"columns over the null limit: {sorted(summary['failed'])}")
 
 
 def duplicate_rows(feeds: dict[str, DataFrame], max_pct: float = 1.0) -> DataFrame:
@@ -147,7 +155,7 @@ def source_audit(customers: DataFrame, products: DataFrame, order_lines: DataFra
 def enforce_no_critical(audit: DataFrame) -> None:
     bad = audit.filter("critical").select("source", "metric", "value").collect()
     if bad:
-        raise QualityError("critical source issues: " + ", ".join(f"{r.source}.{r.metric}={r.value}" for r in bad))
+        raise DataValidationError("critical source issues: " + ", ".join(f"{r.source}.{r.metric}={r.value}" for r in bad))
 
 
 # Checks on the loaded star
@@ -270,7 +278,7 @@ def enforce_gate(score: DataFrame) -> dict:
     """Return the score row as a dict; raise ``QualityError`` when the gate is FAIL."""
     row = score.first().asDict()
     if row["gate"] == FAIL:
-        raise QualityError(f"quality gate failed: {row['passed']} of {row['total']} checks passed")
+        raise DataQualityError(f"quality gate failed: {row['passed']} of {row['total']} checks passed")
     return row
 
 

@@ -209,6 +209,28 @@ def supplier_profitability(spark: SparkSession, root: str) -> DataFrame:
 
 # Orders as they stand now
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each order month's delivered revenue changed at later month-end closes; written as a snapshot,
+    a history of closes and the latest revenue per month.
+    """
+    from retailstar.plans.restatements import publish_restatements, revenue_restatements as restate
+    from retailstar.session import new_work_dir
+
+    prices = _product_dimension(cleaned(spark, root, "products"))
+    changes = restate(feeds(spark, root).read("order_lines"), prices)
+    return spark.read.parquet(publish_restatements(changes, new_work_dir(spark, "restatements"), CALENDAR.end)["snapshot"])
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly delivered lines per category in the last quarter of 2024: forecast from earlier sales, and sold."""
+    from retailstar.plans.forecast import demand_forecast as forecast
+    from retailstar.plans.orders import delivered_lines
+
+    categories = _product_dimension(cleaned(spark, root, "products")).select("product_id", "category")
+    lines = delivered_lines(feeds(spark, root).read("order_lines")).select("product_id", "order_date")
+    return forecast(lines.join(categories, "product_id"), dt.date(2023, 1, 2), dt.date(2024, 9, 30), dt.date(2024, 12, 29))
+
+
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per order: amount due, amount paid, their difference and whether it is paid in full."""
     from retailstar.plans import orders

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from retailstar.functions.text import null_markers_to_null, null_markers_to_null_by_name
 from retailstar.schemas import feed_schema
@@ -25,8 +25,8 @@ def conform(df: DataFrame, schema: StructType, may_lack: tuple[str, ...] = ()) -
     A declared column that the source lacks raises ``ValueError``, unless
     ``may_lack`` names it; then it is NULL.
 
-    Dates and times held as text must parse: a bad one stops the read with
-    an error naming the column, whatever the session's ANSI setting.
+    Numbers, dates and times held as text must parse: a bad one stops the read
+    with an error naming the column, whatever the session's ANSI setting.
     """
     source = {f.name: f.dataType for f in df.schema.fields}
     lacking = [n for n in schema.fieldNames() if n not in source and n not in may_lack]
@@ -38,7 +38,7 @@ def conform(df: DataFrame, schema: StructType, may_lack: tuple[str, ...] = ()) -
         if isinstance(field.dataType, StringType):
             c = (null_markers_to_null_by_name(field.name) if field.name in source
                  else F.lit(None).cast("string"))
-        elif isinstance(field.dataType, (DateType, TimestampNTZType)) and isinstance(source.get(field.name), StringType):
+        elif isinstance(source.get(field.name), StringType):
             text = null_markers_to_null(c)
             parsed = text.try_cast(field.dataType)
             c = F.when(text.isNotNull() & parsed.isNull(),

@@ -2,38 +2,41 @@
 
 The landing area holds one folder per source (``<root>/<source>/...``). Its
 listing (path, source, size, modification time) is what the freshness check
-reads. ``list_landed_files`` builds it from the files themselves with the
-``binaryFile`` source, reading only file metadata, never contents.
+reads. It is taken from the file system's own metadata; no file is opened.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+LISTING = "file_path string, source string, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def list_landed_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """``file_path, source, size_bytes, modified_at`` for every file under ``root``.
+    """``file_path, source, size_bytes, modified_at`` for every file at any depth below ``root``.
 
-    ``source`` is the first folder below ``root``. Only the metadata columns
-    are selected, so file contents are not read.
+    ``file_path`` is the path below ``root`` exactly as named, ``source`` its
+    first folder ('' for a file that lies in none) and ``modified_at`` is in
+    UTC. Hidden and empty files are listed too, which Spark's own file sources
+    would skip. ``pattern`` is a glob on the file name. One row per file passes
+    through the driver, as in Spark's own file index.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(root))
-    base = root.rstrip("/")
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split("://")[-1]) + "/", "")
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.split(rel, "/").getItem(0).alias("source"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    above = len(fs.getFileStatus(folder).getPath().toUri().getPath().rstrip("/")) + 1
+    name = jvm.org.apache.hadoop.fs.GlobPattern(pattern)
+    files, rows = fs.listFiles(folder, True), []
+    while files.hasNext():
+        status = files.next()
+        path = status.getPath().toUri().getPath()
+        if pattern == "*" or name.matches(path.rsplit("/", 1)[-1]):
+            modified = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=status.getModificationTime())
+            path = path[above:]
+            rows.append((path, path.split("/")[0] if "/" in path else "", status.getLen(), modified))
+    return spark.createDataFrame(rows, LISTING)
 
 
 REQUIRED_SOURCES = ("customers", "products", "orders", "payments")
@@ -42,8 +45,6 @@ REQUIRED_SOURCES = ("customers", "products", "orders", "payments")
 def landing_freshness(spark: SparkSession, root: str, as_of, required: tuple = REQUIRED_SOURCES,
                       max_age=None) -> DataFrame:
     """``source_freshness`` computed from the files under a landing folder rather than a listing table."""
-    import datetime as dt
-
     from retailstar.quality.checks import source_freshness
 
     return source_freshness(list_landed_files(spark, root), as_of, required,
