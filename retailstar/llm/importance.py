@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from retailstar.llm.batches import map_batches, slices, texts_of
 from retailstar.llm.word_codes import Codes, mix, ngrams
@@ -26,9 +27,7 @@ from retailstar.session import new_work_dir
 BUCKETS = 1 << 18  # entries of each model; also bounds what is broadcast
 SMOOTHING = 5.0
 TARGET_TEXTS = 20_000  # most texts that the target model is counted over; their ids are broadcast
-# A text counts as at most so many independent n-grams, whatever its length; otherwise
-# the weights of long texts would drown every difference in kind.
-EVIDENCE = 100.0
+SLICE = 2_000_000  # bytes of text handled at once
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -82,11 +81,12 @@ def _log_ratio(texts: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, BUCKETS), np.int64)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             buckets, owner = _features(texts_of(part.column("text")))
             chosen = part.column("target").to_numpy(zero_copy_only=False)[owner]
             total += [np.bincount(buckets, minlength=BUCKETS), np.bincount(buckets[chosen], minlength=BUCKETS)]
         seen = np.flatnonzero(total[0])
+        _codes.clear()
         yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[:, seen])],
                                          names=["bucket", "n", "n_target"])
 
@@ -99,8 +99,8 @@ def _log_ratio(texts: DataFrame) -> np.ndarray:
     return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
 
-def log_weights(docs: DataFrame, target: DataFrame, most: int = TARGET_TEXTS) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every document: null without any word, else the log of its importance weight.
+def log_weights(docs: DataFrame, target: DataFrame, most: int = TARGET_TEXTS, kept: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Every document's columns ``kept`` and ``log_weight``: null without any word, else the log of its importance weight.
 
     The raw model counts all of ``docs``; the target model those whose id is in
     ``target``, or an even draw of ``most`` ids if there are more.
@@ -111,23 +111,25 @@ def log_weights(docs: DataFrame, target: DataFrame, most: int = TARGET_TEXTS) ->
     model = docs.sparkSession.sparkContext.broadcast(ratio.astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             buckets, owner = _features(texts_of(part.column("text")))
             n = np.bincount(owner, minlength=part.num_rows)
             total = np.bincount(owner, model.value[buckets], part.num_rows)
-            mean = pa.array(np.minimum(n, EVIDENCE) * total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), mean], names=["doc_id", "log_weight"])
+            weight = pa.array(total, mask=n == 0)
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), weight], names=[*kept, "log_weight"])
+        _codes.clear()
 
-    source = docs.select("doc_id", "text")
-    return map_batches(source, run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, log_weight double")
+    schema = StructType([*(docs.schema[c] for c in kept), StructField("log_weight", DoubleType())])
+    return map_batches(docs.select(*kept, *({"text"} - {*kept})), run, schema)
 
 
-def best_cut(weights: DataFrame, bins: int = 1000) -> float:
+def best_cut(weights: DataFrame) -> float:
     """The log weight that best separates labelled rows (``good`` true or false): fewest errors, both kinds weighing alike.
 
-    Counts per step of 1 / 20 reach the driver, at most one row per step that occurs in -``bins``..``bins``.
+    Weights are counted in steps of 1 / 200 of their inverse hyperbolic sine, which grow with the weight: a few
+    thousand steps hold weights of any size, and only their counts reach the driver.
     """
-    step = F.least(F.greatest(F.floor(F.col("log_weight") * 20), F.lit(-bins)), F.lit(bins))
+    step = F.floor(F.asinh("log_weight") * 200)
     rows = (weights.where("log_weight is not null and good is not null").groupBy(step.alias("step"))
             .agg(F.sum(F.col("good").cast("int")).alias("good"), F.count("*").alias("n")).orderBy("step").toPandas())
     if rows.empty:
@@ -138,9 +140,9 @@ def best_cut(weights: DataFrame, bins: int = 1000) -> float:
     errors = lost + kept
     steps = rows["step"].to_numpy(float)
     below, above = np.append(steps[0], steps + 1), np.append(steps, steps[-1] + 1)
-    # among equally good cuts, the middle of the widest gap between labelled weights
-    at = max(np.flatnonzero(errors <= errors.min() + 1e-12), key=lambda i: above[i] - below[i])
-    return float(below[at] + above[at]) / 40
+    # among equally good cuts the one nearest 0, where both models are equally likely
+    good_cuts = np.clip(0, below, above)[errors <= errors.min() + 1e-12]
+    return float(np.sinh(good_cuts[np.abs(good_cuts).argmin()] / 200))
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -170,19 +172,24 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return noisy.withColumn("sampled", F.coalesce(F.col("draw") >= low, F.lit(False))).drop("draw")
 
 
-def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, seed: int = 0, kept: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Sample the documents that resemble those labelled as of good quality.
 
-    Returns every document's ``doc_id``, ``log_weight`` and ``sampled``. One
+    Returns every document's columns ``kept`` (``doc_id`` among them),
+    ``log_weight`` and ``sampled``. One
     half of the labelled documents forms the target; the other half shows which
     log weight best separates good from bad, and the sample gets as many
     documents as have at least that weight. A document with contradictory
     labels counts as unlabelled; documents without a word are never sampled.
+    Without any document labelled as good there is no target, and every document
+    with a word is sampled.
     """
     good = (labels.where("quality is not null").groupBy("doc_id")
             .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest")).where("quality = highest")
             .select("doc_id", (F.col("quality") == 1).alias("good"), (F.xxhash64("doc_id") % 2 == 0).alias("target")))
-    weights = _written(log_weights(docs, good.where("good and target")))
+    weights = _written(log_weights(docs, good.where("good and target"), kept=kept))
+    if good.where("good").isEmpty():
+        return weights.withColumn("sampled", F.col("log_weight").isNotNull())
     cut = best_cut(weights.join(good.where("not target"), "doc_id"))
     return gumbel_top_k(weights, weights.where(F.col("log_weight") >= cut).count(), seed)
 

@@ -7,18 +7,18 @@ turns those into a probability per language. A text's probabilities are the mean
 Bytes are one-hot, so a filter is a table of weights by byte, and applying it
 is a sum of table rows. Training updates the rows behind the greatest values.
 
-A softmax always favours some language. Whether a text is in any taught one at
-all is told by its letter triples: in another language, far more of them are new.
+A softmax always favours some language. Where texts in untaught languages have
+to go, ``drop_untaught`` tells them by their letter triples: far more are new.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +29,12 @@ FILTERS = 8  # of each width
 WINDOW = 192
 UNDETERMINED = "und"
 TRAINING_TEXTS = 1000  # of each language, about so many labelled texts are drawn for training, or all if it has fewer
-TRAINING_WINDOWS = 4  # of each text, evenly spread
 CHUNK = 256  # windows handled at once, so that the arrays stay in the processor's cache
 
 CELLS = 1 << 16  # entries of the table of letter triples
 RARE = 20_000  # a triple seen less than once in so many counts as new, which forgives stray foreign words in training
 
-_LETTER = re.compile(r"[^\W\d_]")
+SLICE = 2_000_000  # bytes of text handled at once
 
 
 def windows(text: str) -> np.ndarray:
@@ -192,19 +191,18 @@ class Network:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", most: int = TRAINING_TEXTS,
-          seed: int = 0) -> Network:
+          seed: int = 0, untaught: bool = False) -> Network:
     """Train on about ``most`` texts of each label, an even draw by the hash of their ids and texts.
 
     A label with fewer texts gives all of them, so every language is learned,
-    however rare. Only ``TRAINING_WINDOWS`` windows of each drawn text reach the driver.
+    however rare. The drawn texts reach the driver whole. ``untaught`` also
+    learns the letter triples that ``drop_untaught`` needs.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            kept = [windows(t) for t in texts_of(part.column("text"))]
-            kept = [w[np.linspace(0, len(w) - 1, min(len(w), TRAINING_WINDOWS)).astype(int)] for w in kept]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("label"), pa.array([w.tobytes() for w in kept], pa.binary())], names=["label", "data"])
+        for part in slices(batches, "text", SLICE):
+            data = [windows(t).tobytes() for t in texts_of(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(data, pa.binary())], names=["label", "data"])
 
     rows = (labelled.where(F.col(label).isNotNull() & (F.col(text) != ""))
             .select("doc_id", F.col(label).cast("string").alias("label"), F.col(text).alias("text")))
@@ -222,52 +220,75 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", most: in
         parts = [np.frombuffer(d, np.uint8).reshape(-1, WINDOW) for d in table["data"]]
         classes = np.repeat([languages.index(name) for name in table["label"]], [len(p) for p in parts])
         network.fit(np.concatenate(parts), classes, seed=seed)
-        network.familiar = Familiar.of(parts, [languages.index(name) for name in table["label"]], len(languages))
+        if untaught:
+            network.familiar = Familiar.of(parts, [languages.index(name) for name in table["label"]], len(languages))
     return network
 
 
+def _predicted(net: Network, tables: tuple, text: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Each text's language (-1 without a letter), that language's probability, and the text's windows."""
+    letters = pc.match_substring_regex(text.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
+    data = [windows(t if letter and net.languages else "") for t, letter in zip(texts_of(text), letters, strict=True)]
+    counts = np.array([len(d) for d in data], np.int64)
+    best, score = np.full(len(data), -1), np.zeros(len(data))
+    some = np.flatnonzero(counts)
+    if len(some):
+        found = net.probabilities(np.concatenate(data), tables)
+        mean = np.add.reduceat(found, (np.cumsum(counts) - counts)[some], axis=0) / counts[some, None]
+        best[some], score[some] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
+    return best, score, data
+
+
 def identify(docs: DataFrame, network: Network, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``lang_pred`` and ``score`` (the language's probability) for every whole text.
 
-    A text without a letter, or null, gets ``und`` with score 0, and so does a
-    text in none of the languages that the network has learned.
+    A text without a letter, or null, gets ``und`` with score 0; so does every
+    text if the network has learned no language.
     """
     model = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = model.value
-        tables = net.pair_tables()
-        names = np.array([*net.languages, UNDETERMINED], object)
-        for part in slices(batches, "text", 4_000_000):
-            texts = [t if net.languages and _LETTER.search(t) else "" for t in texts_of(part.column("text"))]
-            data = [windows(t) for t in texts]
-            counts = np.array([len(d) for d in data])
-            best, score = np.full(len(texts), -1), np.zeros(len(texts))
-            some = np.flatnonzero(counts)
-            if len(some):
-                every = np.concatenate(data)
-                found = net.probabilities(every, tables)
-                starts = (np.cumsum(counts) - counts)[some]
-                mean = np.add.reduceat(found, starts, axis=0) / counts[some, None]
-                best[some], score[some] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
-                strange = some[~net.familiar.fits(every, counts[some], best[some])]
-                for k in range(len(net.languages)):  # a text goes only if it is strange to every language
-                    if len(strange):
-                        theirs = np.concatenate([data[i] for i in strange])
-                        strange = strange[~net.familiar.fits(theirs, counts[strange], np.full(len(strange), k))]
-                best[strange], score[strange] = -1, 0
-            yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(names[best], pa.string()), pa.array(score)],
-                names=["key", "lang_pred", "score"])
+        tables, names = net.pair_tables(), np.array([*net.languages, UNDETERMINED], object)
+        for part in slices(batches, "text", SLICE):
+            best, score, _ = _predicted(net, tables, part.column("text"))
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(names[best], pa.string()), pa.array(score)],
+                                             names=["key", "lang_pred", "score"])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     return map_batches(source, run, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
 
 
+def drop_untaught(docs: DataFrame, network: Network) -> DataFrame:
+    """The documents whose ``text`` may be in a language that the network was taught, with all their columns.
+
+    Texts without a letter go, and so do those that are strange to every
+    taught language. The network must be trained with ``untaught``.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = model.value
+        tables = net.pair_tables()
+        for part in slices(batches, "text", SLICE):
+            best, _, data = _predicted(net, tables, part.column("text"))
+            strange = np.flatnonzero(best >= 0)
+            likeliest = [best, *(np.full(len(best), k) for k in range(len(net.languages)))]
+            for language in likeliest:  # most texts fit the first
+                if len(strange):
+                    windows_ = np.concatenate([data[i] for i in strange])
+                    counts = np.array([len(data[i]) for i in strange])
+                    strange = strange[~net.familiar.fits(windows_, counts, language[strange])]
+            best[strange] = -1
+            yield part.filter(pa.array(best >= 0))
+
+    return map_batches(docs, run, docs.schema)
+
+
 def held_out() -> Column:
-    """True for the third of all documents, by the checksum of their id, that training never sees."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    """True for the third of all documents, by the checksum of their id, that training never sees; false for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:

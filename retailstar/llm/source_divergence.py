@@ -23,9 +23,9 @@ from retailstar.session import new_work_dir
 LEAST_DOCUMENTS = 30  # a language keeps the terms that so many of its documents hold
 TOP_TERMS = 50
 BILLION = 1_000_000_000
-SLICE = 16_000_000  # bytes of text sorted at once; longer slices leave fewer repeated terms to shuffle
+SLICE = 8_000_000  # bytes of text sorted at once; longer slices leave fewer repeated terms to shuffle
 SMALL = 100_000  # most rows of a table that is broadcast
-SHARES = 1_000_000  # about so many shares are compared by one task at a time
+SHARES = 100_000  # about so many shares are compared by one task at a time
 CELLS = 4_000_000  # entries of the arrays that it compares them in
 
 

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,10 @@ from retailstar.llm.batches import map_batches, slices, texts_of
 from retailstar.llm.word_codes import Codes, grouped, mix, ngram_owner, ngrams
 
 WINDOW = 8
-SHORTEST = 4  # words of the shortest question that is looked for; it must occur whole
+SHORTEST = 4  # words of the shortest question that is looked for as a template; shorter ones only by their exact words
 LEAST_COVER = 0.5  # share of a question's words that matching windows must cover
 BLOCK_CHARS = 32_000_000  # questions are broadcast in blocks of about this many characters
+SLICE = 4_000_000  # bytes of text searched at once
 
 UNITS = frozenset("""
     mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound
@@ -117,6 +119,9 @@ def _plain_windows(text: Canonical, n: int) -> tuple[np.ndarray, np.ndarray]:
     return ngrams(text.value, n)[inside], np.flatnonzero(inside)
 
 
+_NO_WINDOWS = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+
 @dataclass
 class Index:
     """Hashes of the questions' windows in ascending order, and the place of each window's first token."""
@@ -149,9 +154,9 @@ class Questions:
         self.starts = np.cumsum(counts) - counts
         self.owner = np.repeat(np.arange(len(counts)), counts)
         self.index = {}
-        for n in sorted({*np.minimum(counts[counts >= SHORTEST], WINDOW).tolist()}):
+        for n in sorted({*np.minimum(counts[counts > 0], WINDOW).tolist()}):
             both = []
-            for hashes, places in (_windows(self.text, n), _plain_windows(self.text, n)):
+            for hashes, places in (_windows(self.text, n) if n >= SHORTEST else _NO_WINDOWS, _plain_windows(self.text, n)):
                 right = np.minimum(counts, WINDOW)[self.owner[places]] == n
                 both.append(Index.of(hashes[right], places[right]))
             self.index[n] = both
@@ -162,7 +167,7 @@ class Questions:
         covered, same, changed = defaultdict(set), defaultdict(set), defaultdict(set)
         found = []
         for n, (templates, plain) in self.index.items():
-            hashes, at = _windows(text, n)
+            hashes, at = _windows(text, n) if n >= SHORTEST else _NO_WINDOWS
             for i, lo, hi in zip(*(x.tolist() for x in templates.find(hashes)), strict=True):
                 found += [(int(at[i]), p, n) for p in templates.places[lo:hi].tolist()]
             hashes, at = _plain_windows(text, n)
@@ -210,29 +215,52 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``cover`` (share of the question's words
     found) and ``changed`` (names, numbers and units that differ; 0 for the
-    question as published). Questions of fewer than four words are not looked
-    for. Nulls count as empty texts; repeated questions give repeated pairs.
-    The documents are read once per block of questions.
+    question as published). Questions of fewer than four words are found only
+    by their exact words. Nulls count as empty texts; repeated questions give
+    repeated pairs. The documents are read once per block of questions.
     """
     texts = docs.select("doc_id", "text")
-    items = benchmark.select("item_id", "text").where("text is not null")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_CHARS) or 1
+    items = benchmark.select("item_id", "text")
     schema = "doc_id {}, item_id {}, cover double, changed int".format(
         *(t.schema[c].dataType.simpleString() for t, c in ((texts, "doc_id"), (items, "item_id"))))
     found = None
-    for i in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).orderBy("item_id", "text").collect()
-        block = docs.sparkSession.sparkContext.broadcast(([r.item_id for r in part], [r.text for r in part]))
+    for block in _question_blocks(items):
         pairs = map_batches(texts, _finder(block), schema)
         found = pairs if found is None else found.unionByName(pairs)
     return found
 
 
+def _question_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The questions' ids and texts in broadcast blocks of bounded size."""
+    items = benchmark.select("item_id", "text").where("text is not null")
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_CHARS) or 1
+    for i in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).orderBy("item_id", "text").collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(([r.item_id for r in part], [r.text for r in part]))
+
+
+def drop_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that contain no benchmark question, with all their columns; ``find_questions`` tells what counts."""
+
+    def keep(block: Broadcast) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            questions = Questions(*block.value)
+            for part in slices(batches, "text", SLICE):
+                clean = np.ones(part.num_rows, bool)
+                clean[[d for d, *_ in questions.matches(canonical(texts_of(part.column("text"))))]] = False
+                yield part.filter(pa.array(clean))
+        return run
+
+    for block in _question_blocks(benchmark):
+        docs = map_batches(docs, keep(block), docs.schema)
+    return docs
+
+
 def _finder(block):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         questions = Questions(*block.value)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             found = list(questions.matches(canonical(texts_of(part.column("text")))))
             if found:
                 documents, items, cover, changed = zip(*found, strict=True)

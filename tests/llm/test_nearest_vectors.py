@@ -1,10 +1,11 @@
-"""Approximate neighbours against a full comparison."""
+"""Exact and approximate neighbours against a full comparison."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from retailstar.llm.nearest_vectors import Rotations, hadamard, nearest_vectors
+from retailstar.llm.top_vectors import best_of_shard, top_vectors
 
 
 def recall(spark, ids, vectors, **options):
@@ -71,3 +72,27 @@ def test_a_vector_lies_in_the_bucket_that_it_probes_first(hashes):
     rotations = Rotations(8, 3)
     for table in range(3):
         assert (rotations.distances(x, table, hashes).argmin(axis=1) == rotations.buckets(x, table, hashes)).all()
+
+
+@pytest.mark.parametrize("scale", [2, 64, 1 << 29])
+def test_best_of_a_shard_with_ties_copies_and_large_components(scale):
+    rng = np.random.default_rng(7)
+    vectors = np.floor(rng.normal(size=(1500, 16)) * scale).astype(np.int64)
+    vectors[::3] = vectors[0]
+    ids, rows = rng.permutation(1500) // 2, np.arange(1500) * 7
+    query, found, score = best_of_shard(vectors[:60], rows[:60], vectors, rows, ids, 20)
+    for q in range(60):
+        whole = (vectors * vectors[q]).sum(axis=1)
+        best = np.lexsort((rows, ids, -whole))
+        best = best[best != q][:20]
+        assert found[query == q].tolist() == best.tolist() and score[query == q].tolist() == whole[best].tolist()
+
+
+def test_exact_search_of_odd_vectors(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.5, 3.0]), (1, [1.0]), (2, None), (3, [float("nan"), 1.0]), (None, [1.0]), (4, [])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").selectExpr("*", "1 AS id", "2 AS v")
+    found = sorted(map(tuple, top_vectors(table, F.col("vec_id") == 0, k=2).collect()))
+    # three rows with id 0 each ask and find each other
+    assert found == sorted([(0, 1, 0, 4096), (0, 2, 1, 4096)] * 2 + [(0, 1, 0, 2048), (0, 2, 0, 2048)])
+    assert top_vectors(table.limit(0), F.col("vec_id") == 0).count() == 0
+    assert top_vectors(table.where("vec_id = 4"), F.col("vec_id") == 4).count() == 0

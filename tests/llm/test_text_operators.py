@@ -1,9 +1,11 @@
 """Text operators against plain versions of what they compute. All texts are made up for the tests."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 
 from retailstar.llm import elias_fano
 from retailstar.llm.bpe import encode_and_decode
-from retailstar.llm.importance import gumbel_top_k, resample
+from retailstar.llm.importance import SMOOTHING, _features, gumbel_top_k, log_weights, resample
 from retailstar.llm.language import identify, identify_documents, train
 from retailstar.llm.licenses import choices, parse, scan, scan_licenses
 from retailstar.llm.templates import find_questions
@@ -126,6 +128,46 @@ def test_short_questions_are_found_behind_any_text(spark, before):
     assert {(r.doc_id, r.cover, r.changed) for r in found.collect()} == {(0, 1.0, 0), (1, 1.0, 1)}
 
 
+def test_questions_of_few_words_are_found_by_exact_words(spark):
+    docs = ["He said: who are you? Nobody knew.", "Who were you?", "you", "", None, "Who are they, you ask"]
+    found = find_questions(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"),
+                           spark.createDataFrame([(1, "Who are you?"), (2, ""), (3, None)], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id, r.cover, r.changed) for r in found.collect()} == {(0, 1, 1.0, 0)}
+
+
+def plain_weights(docs, target):
+    """Log ratios by looping over every n-gram."""
+    counts = [Counter(), Counter()]
+    grams = {i: _features([t or ""])[0].tolist() for i, t in docs}
+    for i, found in grams.items():
+        counts[0].update(found)
+        if i in target:
+            counts[1].update(found)
+    scale = sum(counts[1].values()) / sum(counts[0].values())
+    ratio = {g: math.log((counts[1][g] + SMOOTHING) / (n * scale + SMOOTHING)) for g, n in counts[0].items()}
+    return {i: sum(ratio[g] for g in found) if found else None for i, found in grams.items()}
+
+
+def test_importance_weights_equal_a_plain_count(spark):
+    rng = random.Random(3)
+    docs = [(i, " ".join(rng.choice(["Red", "green,", "blue.", "RED", "42"]) for _ in range(rng.randrange(40)))) for i in range(30)]
+    docs += [(30, None), (31, ""), (32, "word " * 50_000)]
+    target = {*range(0, 30, 3)}
+    table = spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "1 AS target", "2 AS log_weight")
+    found = log_weights(table, spark.createDataFrame([(i,) for i in target], "doc_id bigint"))
+    want = plain_weights(docs, target)
+    for r in found.collect():
+        assert r.log_weight == want[r.doc_id] or abs(r.log_weight - want[r.doc_id]) < 1e-3 * (1 + abs(want[r.doc_id]))
+    assert log_weights(table.limit(0), table.select("doc_id")).count() == 0
+
+
+def test_resampling_without_good_labels_keeps_every_document_with_words(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, None), (3, "d e")], "doc_id bigint, text string")
+    for quality in (0, None):
+        labels = spark.createDataFrame([(1, quality)], "doc_id bigint, quality int")
+        assert {r.doc_id for r in resample(docs, labels).where("sampled").collect()} == {1, 3}
+
+
 def test_gumbel_draw_takes_exactly_k_and_prefers_heavy_rows(spark):
     weights = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, 5.0).when(
         F.col("id") % 10 == 1, None).otherwise(0.0).alias("log_weight"))
@@ -158,6 +200,14 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert found.where("lang != lang_pred").count() == 0
 
 
+def test_every_text_with_a_letter_gets_a_learned_language(spark):
+    taught = [(i, f"all people are born free {i}", "en") for i in range(30)] + [(i, f"alle menschen sind frei {i}", "de") for i in range(30, 60)]
+    asked = [(100, "все люди рождаются свободными", None), (101, "½ ² ① 12", None), (None, "wszyscy ludzie", None), (102, "é", None)]
+    docs = spark.createDataFrame(taught + asked, "doc_id bigint, text string, lang string").withColumn("score", F.lit("clash"))
+    found = {r.doc_id: (r.lang_pred, r.held_out) for r in identify_documents(docs).collect()}
+    assert found[101][0] == "und" and all(found[i][0] in ("en", "de") for i in (100, 102, None)) and found[None][1] is False
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !?", "en"), (4, "the end", None)],
                                  "doc_id bigint, text string, lang string")
