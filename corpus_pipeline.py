@@ -4,10 +4,16 @@
 on all documents that its predecessor kept; all but the last return documents
 with unchanged columns. ``run`` applies them to the ``documents`` table of a
 folder, and writes every step's result to the shared folder before the next.
+
+Steps that judge each document by itself return it in the same pass, so no text
+is shuffled to be joined to its verdict.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,46 +21,52 @@ from retailstar.llm import bpe, importance, language, near_duplicates, templates
 from retailstar.llm.queries import tokenizer_path
 from retailstar.session import new_work_dir
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED = ("doc_id", "text", "lang")
+
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a hash of id and text as ``doc_id``, which tells apart those with a null or repeated id."""
-    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+def _filter(stage: Stage) -> Stage:
+    """A stage that keeps documents as they are; columns that it doesn't use can't clash with its own."""
 
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        plain = docs.toDF(*(c if c in USED else f"other_{i}" for i, c in enumerate(docs.columns)))
+        return stage(spark, plain, folder).select(plain.columns).toDF(*docs.columns)
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose key is not among the ``doc_id`` of ``rejected``."""
-    return (docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-            .join(rejected.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns))
+    return run
 
 
+@_filter
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those in no language that the labelled ones teach."""
-    found = language.identify_documents(_keyed(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
+    return language.drop_untaught(docs, language.train(docs.where(~language.held_out()), untaught=True))
 
 
+@_filter
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the sample of documents that resemble those labelled as good."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    keys = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).distinct()
-    labels = labels.join(keys, "doc_id").select(F.col("row_key").alias("doc_id"), "quality")
-    chosen = importance.resample(_keyed(docs), labels)
-    return _without(docs, chosen.where("not sampled"))
+    return importance.resample(docs, labels, kept=tuple(docs.columns)).where("sampled")
 
 
+@_filter
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of least id of each class of near-duplicates, once if its id and text are repeated."""
-    classes = near_duplicates.near_duplicate_classes(_keyed(docs)).select(F.col("doc_id").alias("row_key"), "class_id")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
-    kept = (classes.distinct().join(keyed.select("row_key", "doc_id").distinct(), "row_key")
-            .groupBy("class_id").agg(first.alias("first")).select("first.row_key"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
-
-
+    """Keep the document of least id of each class of near-duplicates; null ids come last, repeated rows count once."""
+    path = new_work_dir(spark, "numbered")
+    # rows are told apart by their number, since ids may be null or repeated
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    classes = near_duplicates.near_duplicate_classes(numbered.select(F.col("row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    kept = (classes.select(F.col("doc_id").alias("row"), "class_id").join(numbered.select("row", "doc_id"), "row")
+            .groupBy("class_id").agg(first.alias("first")).select("first.row"))
+    return numbered.join(kept, "row", "left_semi")
+
+
+@_filter
 def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark question."""
-    return _without(docs, templates.find_questions(_keyed(docs), spark.read.parquet(f"{folder}/benchmark.parquet")))
+    return templates.drop_questions(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
