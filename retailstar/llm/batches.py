@@ -47,9 +47,17 @@ def _import_in_tasks(df: DataFrame) -> None:
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``df.mapInArrow(run, schema)`` with this library importable in the tasks."""
+    """``df.mapInArrow(run, schema)`` with this library importable in the tasks.
+
+    Python workers live on after a task; each returns its unused buffers first.
+    """
+
+    def freed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
     _import_in_tasks(df)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(freed, schema)
 
 
 def map_groups(df: DataFrame, keys: list[str], run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

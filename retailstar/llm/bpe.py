@@ -187,6 +187,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
             yield pa.RecordBatch.from_arrays(
                 [part.column("key"), pa.ListArray.from_arrays(pa.array(ends), ids), pa.array(decoded, pa.string())],
                 names=["key", "ids", "decoded"])
+        encoder.forget()
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()

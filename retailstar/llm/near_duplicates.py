@@ -39,6 +39,7 @@ BANDS, ROWS = 14, 5  # texts of similarity 0.8 meet in a bucket with probability
 FREQUENCY_BUCKETS = 1 << 20
 PROFILE = 128  # parts of the feature space, a power of two
 BLOCK = 500  # texts on either side of one comparison of profiles, which bounds its memory
+SLICE = 2_000_000  # bytes of text handled at once
 CHUNK = 60_000  # features sampled at once, so that the arrays stay in the processor's cache
 
 _codes = Codes()
@@ -53,12 +54,13 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(FREQUENCY_BUCKETS, np.int64), 0
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             codes, counts = _words(texts_of(part.column("text")))
             buckets = (codes & np.uint64(FREQUENCY_BUCKETS - 1)).astype(np.int64)
             distinct = np.unique(np.repeat(np.arange(len(counts)), counts) * FREQUENCY_BUCKETS + buckets)
             total += np.bincount(distinct % FREQUENCY_BUCKETS, minlength=FREQUENCY_BUCKETS)
             rows += part.num_rows
+        _codes.clear()
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(total[seen], rows))],
                                          names=["bucket", "n"])
@@ -155,7 +157,7 @@ def _signed(docs: DataFrame, rarity) -> DataFrame:
     """``key``, a fingerprint of the whole text, its bucket keys (none for a text without words), weight and profile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 4_000_000):
+        for part in slices(batches, "text", SLICE):
             owner, features, weights = shingles(texts_of(part.column("text")), rarity.value)
             keys = band_keys(owner, features, weights, part.num_rows)
             some = np.bincount(owner, minlength=part.num_rows) > 0
@@ -166,6 +168,7 @@ def _signed(docs: DataFrame, rarity) -> DataFrame:
                  pa.array(np.bincount(owner, weights, part.num_rows)),
                  pa.array([row.tobytes() for row in profiles(owner, features, weights, part.num_rows)], pa.binary())],
                 names=["key", "print", "bands", "weight", "profile"])
+        _codes.clear()
 
     text = F.coalesce("text", F.lit(""))
     return map_batches(docs.select("key", F.md5(text).alias("print"), "text"), run,
@@ -219,7 +222,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFr
     """The pairs (``a``, ``b``) whose texts have a weighted Jaccard similarity of at least ``least``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(slices(batches, "left", 2_000_000), "right", 2_000_000):
+        for part in slices(slices(batches, "left", SLICE), "right", SLICE):
             n = part.num_rows
             sides = [shingles(texts_of(part.column(c)), rarity.value) for c in ("left", "right")]
             parts = [list(grouped(owner, n)) for owner, _, _ in sides]
@@ -230,6 +233,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFr
                 shared = np.minimum(v[x][i], w[y][j]).sum()
                 kept.append(bool(shared >= least * (v[x].sum() + w[y].sum() - shared) - 1e-9))
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(pa.array(kept))
+        _codes.clear()
 
     joined = (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("right")), "b")
               .join(texts.select(F.col("key").alias("a"), F.col("text").alias("left")), "a")

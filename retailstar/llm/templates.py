@@ -250,6 +250,7 @@ def drop_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 clean = np.ones(part.num_rows, bool)
                 clean[[d for d, *_ in questions.matches(canonical(texts_of(part.column("text"))))]] = False
                 yield part.filter(pa.array(clean))
+            _codes.clear()
         return run
 
     for block in _question_blocks(benchmark):
@@ -268,4 +269,5 @@ def _finder(block):
                     [part.column("doc_id").take(pa.array(documents)), pa.array([questions.ids[q] for q in items]),
                      pa.array(cover, pa.float64()), pa.array(changed, pa.int32())],
                     names=["doc_id", "item_id", "cover", "changed"])
+        _codes.clear()
     return run

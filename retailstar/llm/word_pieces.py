@@ -83,6 +83,10 @@ class PieceEncoder:
         self._special = {name: special(i) for name, i in rules.special.items()}
         self._pieces, self._words = {"": b""}, dict(self._special)
 
+    def forget(self) -> None:
+        """Free the remembered pieces and words, so that an idle Python worker holds no more than the tokenizer."""
+        self._pieces, self._words = {"": b""}, dict(self._special)
+
     def _learn(self, pieces: set[str]) -> None:
         rules, words = self._rules, self._words
         split = {}
