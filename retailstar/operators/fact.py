@@ -168,13 +168,14 @@ def fact_sales(clean_lines: DataFrame, clean_payments: DataFrame, dim_customers:
 class Star:
     """The four warehouse tables and the calendar they were built with.
 
-    ``fact_sales`` may lack ``sales_key`` when only reports are needed;
+    ``fact_sales`` may lack ``sales_key`` when only reports are needed, and
+    dimensions that a report doesn't use may be ``None``;
     ``product_suppliers`` maps each product to the supplier of the row its
     dimension row came from.
     """
 
-    dim_customers: DataFrame
-    dim_products: DataFrame
+    dim_customers: DataFrame | None
+    dim_products: DataFrame | None
     dim_dates: DataFrame
     fact_sales: DataFrame
     calendar: Calendar = field(default_factory=Calendar)
@@ -195,10 +196,12 @@ class Star:
 def build_star(clean_customers: DataFrame, clean_products: DataFrame, clean_lines: DataFrame,
                clean_payments: DataFrame, calendar: Calendar = Calendar(),
                loaded_at: dt.datetime | None = None, with_sales_key: bool = True,
-               lookups: tuple[str, ...] = LOOKUPS) -> Star:
+               lookups: tuple[str, ...] = LOOKUPS, dimensions: tuple[str, ...] | None = None) -> Star:
     """Build the star from cleaned feeds (lazily, except for key numbering).
 
-    Without ``with_sales_key``, the fact looks up only the dimensions in ``lookups``.
+    Without ``with_sales_key``, the fact looks up only the dimensions in
+    ``lookups``, and only those in ``dimensions`` (by default the same) are
+    numbered; the others are ``None``.
     """
     from retailstar.operators.dimensions import customer_dimension, product_dimension
 
@@ -206,19 +209,21 @@ def build_star(clean_customers: DataFrame, clean_products: DataFrame, clean_line
 
     loaded_at = loaded_at or dt.datetime.now()
     spark = clean_customers.sparkSession
-    dims = run_together({
+    wanted = LOOKUPS if with_sales_key else {*lookups, *(dimensions or ())}
+    loads = {
         "customers": lambda: customer_dimension(clean_customers, loaded_at),
         "products": lambda: product_dimension(clean_products, loaded_at, with_supplier=True),
-    })
-    dim_c, dim_p_full = dims["customers"], dims["products"]
-    dim_p = dim_p_full.drop("supplier_id")
+    }
+    dims = run_together({name: load for name, load in loads.items() if name in wanted})
+    dim_c, dim_p_full = dims.get("customers"), dims.get("products")
+    dim_p = dim_p_full.drop("supplier_id") if dim_p_full is not None else None
     dim_d = date_dimension(spark, calendar, loaded_at)
     if with_sales_key:
         fact = fact_sales(clean_lines, clean_payments, dim_c, dim_p, calendar)
     else:
         fact = fact_rows(clean_lines, clean_payments, dim_c, dim_p, calendar, lookups=lookups)
     return Star(dim_c, dim_p, dim_d, fact, calendar,
-                dim_p_full.select("product_id", "supplier_id"))
+                dim_p_full.select("product_id", "supplier_id") if dim_p_full is not None else None)
 
 
 def star_join(star: Star, dims: tuple = ("customers", "products"), date_role: str | None = "order") -> DataFrame:

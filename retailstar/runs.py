@@ -43,12 +43,15 @@ def cleaned(spark: SparkSession, root: str, entity: str) -> DataFrame:
 
 
 def star(spark: SparkSession, root: str, with_sales_key: bool = False,
-         calendar: Calendar = CALENDAR, lookups: tuple[str, ...] = LOOKUPS) -> Star:
-    """The star built from the landed feeds under ``root``; its fact joins only the dimensions in ``lookups``."""
+         calendar: Calendar = CALENDAR, lookups: tuple[str, ...] = LOOKUPS, dimensions: tuple[str, ...] | None = None) -> Star:
+    """The star built from the landed feeds under ``root``; its fact joins only the dimensions in ``lookups``.
+
+    No other dimension is built unless ``dimensions`` names it.
+    """
     return build_star(
         cleaned(spark, root, "customers"), cleaned(spark, root, "products"),
         cleaned(spark, root, "order_lines"), cleaned(spark, root, "payments"),
-        calendar, with_sales_key=with_sales_key, lookups=lookups)
+        calendar, with_sales_key=with_sales_key, lookups=lookups, dimensions=dimensions)
 
 
 # Feeds and cleaning
@@ -150,7 +153,7 @@ def business_kpis(spark: SparkSession, root: str) -> DataFrame:
     """One row of headline figures: delivered revenue and orders, all customers, mean delivered
     line value.
     """
-    return revenue_plans.business_kpis(star(spark, root, lookups=("products",)))
+    return revenue_plans.business_kpis(star(spark, root, lookups=("products",), dimensions=("customers",)))
 
 
 def trailing_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -495,7 +498,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each star table."""
     from retailstar.quality.checks import table_row_counts as counts
 
-    return counts(star(spark, root, lookups=()).tables())
+    return counts(star(spark, root, lookups=(), dimensions=LOOKUPS).tables())
 
 
 def issue_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -519,7 +522,7 @@ def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each star table's row count against its expected count."""
     from retailstar.quality.checks import check_row_counts as counts
 
-    return counts(star(spark, root, lookups=()).tables(), _expected(spark, root))
+    return counts(star(spark, root, lookups=(), dimensions=LOOKUPS).tables(), _expected(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
