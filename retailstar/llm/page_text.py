@@ -10,6 +10,7 @@ and decoded by the Viterbi algorithm.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -69,20 +70,26 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self._stack: list[_Open] = []
         self._text: list[str] = []
-        self._linked = self._hidden = self._links = 0
+        self._linked = self._hidden = self._links = self._main = 0
+        # how often each tag and each name is open, so that a block needn't look through all its ancestors
+        self._tags: Counter[str] = Counter()
+        self._names: Counter[str] = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Anything that starts like ``<![`` is a comment up to the next ``>``, as in a browser."""
+        return self.parse_bogus_comment(i)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            tags = {o.tag for o in self._stack if o.tag not in INLINE}
-            names = {n for o in self._stack for n in o.names}
+            tags = [t for t in self._tags if t not in INLINE]
             at = next((o.tag for o in reversed(self._stack) if o.tag not in INLINE), "")
             share = self._linked / len(text)
             self.blocks.append(Block(text, [
-                *(f"in:{t}" for t in tags), *(f"name:{n}" for n in names), f"at:{at}",
+                *(f"in:{t}" for t in tags), *(f"name:{n}" for n in self._names), f"at:{at}",
                 "links:" + ("none" if share == 0 else "some" if share < 0.5 else "most"),
                 "length:" + ("short" if len(text) < 40 else "middle" if len(text) < 120 else "long"),
-                f"sentence:{text[-1] in '.!?…:;”\"'}"], any(o.main for o in self._stack)))
+                f"sentence:{text[-1] in '.!?…:;”\"'}"], self._main > 0))
         self._text, self._linked = [], 0
 
     def _end_head(self) -> None:
@@ -108,6 +115,9 @@ class _Reader(HTMLParser):
             return
         names = tuple(n for k, v in attrs if k in ("class", "id", "role") and v for n in _names(v))
         self._stack.append(_Open(tag, names, any(k == LABEL for k, _ in attrs)))
+        self._main += self._stack[-1].main
+        self._tags[tag] += 1
+        self._names.update(names)
         self._hidden += tag in HIDDEN
         self._links += tag == "a"
 
@@ -115,11 +125,19 @@ class _Reader(HTMLParser):
         for o in self._stack[i:]:
             self._hidden -= o.tag in HIDDEN
             self._links -= o.tag == "a"
+            self._main -= o.main
+            for counts, closed in ((self._tags, (o.tag,)), (self._names, o.names)):
+                for name in closed:
+                    counts[name] -= 1
+                    if not counts[name]:
+                        del counts[name]
         del self._stack[i:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
+        if tag not in self._tags:
+            return
         for i in range(len(self._stack) - 1, -1, -1):
             if self._stack[i].tag == tag:
                 self._close(i)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -73,6 +74,19 @@ def test_a_head_ends_without_its_closing_tag(body):
         assert blocks(head + body + rest) == blocks(head + "</head>" + body + rest)
 
 
+@pytest.mark.parametrize("odd", ["<![x[", "<![ 1 ]>", "<![CDATA[ a ]]>", "<![if IE]><p>", "<!x", "<!-- open", "</", "<div " * 3, "&#xD800;&#1114112;"])
+def test_no_markup_stops_a_page(odd):
+    assert blocks(f"<p>First.</p>{odd}")[0].text == "First."
+    assert blocks(f"{odd}><p>Last.</p>") is not None
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    page = "<div class=a>text " * 50_000 + "</section>" * 50_000
+    started = time.process_time()
+    assert len(blocks(page)) == 50_000
+    assert time.process_time() - started < 20  # a look through all ancestors would take minutes
+
+
 def test_field_labels_pages_that_it_was_not_trained_on():
     pages = labelled_pages()
     right = total = 0
