@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.operators.dimensions import Calendar, date_dimension
-from retailstar.operators.keys import dense_keys
+from retailstar.operators.keys import keys_by_group
 
 FACT_COLUMNS = [
     "sales_key", "order_id", "customer_key", "product_key", "order_date_key", "ship_date_key",
@@ -35,6 +35,8 @@ FACT_COLUMNS = [
 
 # The dimensions whose keys the fact holds.
 LOOKUPS = ("customers", "products")
+# Parts of an order month that fact rows are numbered in; a month's rows can spread over as many tasks.
+SLICES = 1024
 
 
 def attach_payments(lines: DataFrame, payments: DataFrame, lineage: bool = False) -> DataFrame:
@@ -153,14 +155,19 @@ def fact_sales(clean_lines: DataFrame, clean_payments: DataFrame, dim_customers:
                dim_products: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The sales fact with ``sales_key`` (distinct values 1..N) and ``order_month``.
 
-    The rows are laid out by order month, then numbered after a checkpoint, so
-    the keys are repeatable for the same input and settings and survive lost
-    executors.
+    Keys follow the order month, a slice of it by order id, and the row's
+    values, so the same rows get the same keys under any settings. Tasks hold
+    whole slices of few months, as in ``by_order_month``.
     """
     rows = fact_rows(clean_lines, clean_payments, dim_customers, dim_products, calendar)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     months = (calendar.end.year - calendar.start.year) * 12 + calendar.end.month - calendar.start.month + 1
-    keyed = dense_keys(by_order_month(rows, partitions, months), "sales_key")
+    piece = F.pmod(F.xxhash64("order_id"), F.lit(SLICES))
+    laid_out = (rows.withColumn("_slice", F.coalesce("order_month", F.lit(0)) * SLICES + piece)
+                .withColumn("_task", F.col("_slice") % min(SLICES, max(1, partitions // max(1, months))))
+                .repartition(partitions, "order_month", "_task"))
+    values = ["order_id", *(c for c in rows.columns if c != "order_id")]
+    keyed = keys_by_group(laid_out, "sales_key", "_slice", ["order_month", "_task"], values)
     return keyed.select(*FACT_COLUMNS, "order_month")
 
 

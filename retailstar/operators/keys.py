@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.session import ensure_checkpoint_dir
+from retailstar.session import ensure_checkpoint_dir, new_work_dir
 
 
 def dense_keys(df: DataFrame, name: str, order_by: list[str] | None = None,
@@ -59,3 +59,25 @@ def dense_keys(df: DataFrame, name: str, order_by: list[str] | None = None,
         .withColumn(name, (F.col("_rs_offset") + F.col("_rs_pos") + 1).cast("bigint"))
         .drop("_rs_part", "_rs_pos", "_rs_offset")
     )
+
+
+def keys_by_group(df: DataFrame, name: str, group: str, clusters: list[str], order_by: list[str]) -> DataFrame:
+    """Add column ``name`` holding distinct values 1..N, and drop ``group``.
+
+    Keys follow ``group``, then ``order_by``. They depend on the rows alone,
+    never on how many partitions hold them, as long as rows equal in
+    ``order_by`` are the same in all columns. ``df`` comes partitioned by
+    ``clusters``, columns whose values a group shares, so numbering a group
+    shuffles nothing. Each row is written once with its place in its group;
+    a group's first key comes from the groups' sizes, which one column of the
+    written files gives. There must be few enough groups to broadcast those.
+    """
+    spark = df.sparkSession
+    place = F.row_number().over(Window.partitionBy(*clusters, group).orderBy(*order_by))
+    path = new_work_dir(spark, name)
+    df.withColumn("_place", place).write.parquet(path)
+    written = spark.read.parquet(path)
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = written.groupBy(group).count().select(group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return (written.join(F.broadcast(offsets), group)
+            .withColumn(name, (F.col("_before") + F.col("_place")).cast("bigint")).drop("_place", "_before", group))

@@ -33,6 +33,23 @@ def test_dense_keys_without_order_are_one_to_n(spark):
     assert sorted(keys) == list(range(1, 1001))
 
 
+def test_fact_keys_do_not_depend_on_partitions(spark, data_dir):
+    from retailstar import runs
+
+    def keys(partitions):
+        setting = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            return sorted(map(repr, runs.fact_sales(spark, f"{data_dir}/odd").collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", setting)
+
+    few = keys(2)
+    assert few == keys(60)
+    numbers = sorted(int(row.split("sales_key=")[1].split(",")[0]) for row in few)
+    assert numbers == list(range(1, len(few) + 1))
+
+
 def test_date_dimension_default_range(spark):
     d = date_dimension(spark, Calendar()).orderBy("date_key").collect()
     assert len(d) == 731
