@@ -107,12 +107,21 @@ def enforce_validation(df: DataFrame, results: DataFrame, required: list[str],
 
 
 def duplicate_rows(feeds: dict[str, DataFrame], max_pct: float = 1.0) -> DataFrame:
-    """Per feed: rows, rows repeating an earlier row (NULL equals NULL), their share, status."""
+    """Per feed: rows, rows repeating an earlier row (NULL equals NULL), their share, status.
+
+    Rows are counted by a 64-bit hash. Only rows whose hash repeats are
+    compared as a whole, so a feed's long texts are not shuffled to find out
+    that most rows differ.
+    """
     frames = []
     for name, df in feeds.items():
-        groups = df.groupBy(*df.columns).count()
-        frames.append(groups.agg(F.sum("count").alias("total_rows"),
-                                 F.sum(F.col("count") - 1).alias("duplicate_rows"))
+        hashed = df.withColumn("_row_hash", F.xxhash64(*df.columns))
+        per_hash = hashed.groupBy("_row_hash").count()
+        alike = hashed.join(per_hash.filter("count > 1").select("_row_hash"), "_row_hash", "left_semi")
+        copies = alike.groupBy(*df.columns).count()
+        counts = (per_hash.select(F.col("count").alias("total_rows"), F.lit(0).cast("bigint").alias("duplicate_rows"))
+                  .unionAll(copies.select(F.lit(0).cast("bigint"), F.col("count") - 1)))
+        frames.append(counts.agg(F.sum("total_rows").alias("total_rows"), F.sum("duplicate_rows").alias("duplicate_rows"))
                       .select(F.lit(name).alias("table_name"), "total_rows", "duplicate_rows"))
     rows = union_all(frames)
     pct = F.try_divide(F.col("duplicate_rows") * F.lit(100.0), F.col("total_rows")).cast("double")
@@ -202,33 +211,49 @@ def check_not_null(tables: dict[str, DataFrame], columns: dict[str, list[str]] =
     return _result(union_all(frames), "not_null")
 
 
-def _orphans(fact: DataFrame, dim: DataFrame, key: str, count_null: bool) -> DataFrame:
-    """Fact rows whose ``key`` matches no dimension row.
+def _fact_counts(fact: DataFrame, dims: dict[str, DataFrame], conditions: dict[str, str]) -> DataFrame:
+    """One row: the fact's ``rows``, those meeting each SQL condition, and per key ``null_<key>`` and ``orphaned_<key>``.
 
-    The fact is reduced to one row per key value first (map-side), so a hot
-    key is one row by the time it reaches the anti join.
+    ``dims`` maps each key to the dimension that holds it. The fact is built
+    and read once: it is grouped by each key and as a whole at the same time.
+    A hot key is one row per task before the shuffle, and one row when it
+    meets the dimensions' keys.
     """
-    per_key = fact.groupBy(key).count()
-    if not count_null:
-        per_key = per_key.filter(F.col(key).isNotNull())
-    missing = per_key.join(dim.select(key).distinct(), key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("actual"))
+    keys = list(dims)
+    counted = [F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items()]
+    grouped = fact.groupingSets([[F.col(k)] for k in keys] + [[]], *keys).agg(
+        *[F.grouping(k).alias(f"_without_{k}") for k in keys], F.count(F.lit(1)).alias("rows"), *counted)
+    by = reduce(lambda rest, k: F.when(F.col(f"_without_{k}") == 0, k).otherwise(rest), keys, F.lit(None).cast("string"))
+    groups = grouped.select(by.alias("_by"), F.coalesce(*keys).alias("_key"), "rows", *conditions)
+    known = union_all([dim.select(F.lit(k).alias("_by"), F.col(k).alias("_key")) for k, dim in dims.items()])
+    groups = groups.join(known.distinct().withColumn("_known", F.lit(True)), ["_by", "_key"], "left")
+    total = lambda value, where: F.coalesce(F.sum(F.when(where, F.col(value))), F.lit(0)).cast("bigint")
+    by, key = F.col("_by"), F.col("_key")
+    return groups.agg(
+        *[total(name, by.isNull()).alias(name) for name in ("rows", *conditions)],
+        *[total("rows", (by == k) & key.isNull()).alias(f"null_{k}") for k in keys],
+        *[total("rows", (by == k) & key.isNotNull() & F.col("_known").isNull()).alias(f"orphaned_{k}") for k in keys])
+
+
+def _fact_dims(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {"customer_key": tables["dim_customers"], "product_key": tables["dim_products"]}
 
 
 def check_foreign_keys(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact rows whose customer or product key is NULL or finds no dimension row."""
-    rows = union_all([
-        _orphans(fact, dim_customers, "customer_key", True).select(F.lit("customer_key").alias("subject"), "actual"),
-        _orphans(fact, dim_products, "product_key", True).select(F.lit("product_key").alias("subject"), "actual"),
-    ])
-    return _result(rows, "foreign_key", "fact_sales")
+    keys = {"customer_key": dim_customers, "product_key": dim_products}
+    one = _fact_counts(fact, keys, {}).select(*[(F.col(f"null_{k}") + F.col(f"orphaned_{k}")).alias(k) for k in keys])
+    return _result(_unpivot(one, list(keys), "subject", "actual"), "foreign_key", "fact_sales")
+
+
+# Conditions that a fact row's measures must not meet.
+OUT_OF_RANGE = {"quantity": "quantity < 0", "unit_price": "unit_price <= 0"}
 
 
 def check_ranges(fact: DataFrame) -> DataFrame:
     """Fact rows with a negative quantity or a non-positive unit price; NULLs pass."""
-    one = fact.agg(F.count_if(F.col("quantity") < 0).alias("quantity"),
-                   F.count_if(F.col("unit_price") <= 0).alias("unit_price"))
-    return _result(_unpivot(one, ["quantity", "unit_price"], "subject", "actual"), "range", "fact_sales")
+    one = fact.agg(*[F.count_if(F.expr(condition)).alias(column) for column, condition in OUT_OF_RANGE.items()])
+    return _result(_unpivot(one, list(OUT_OF_RANGE), "subject", "actual"), "range", "fact_sales")
 
 
 DEFAULT_UNIQUE = {
@@ -253,14 +278,42 @@ def check_unique_keys(tables: dict[str, DataFrame], keys: dict[str, list[str]] =
 
 
 def quality_suite(star_tables: dict[str, DataFrame], expected: dict[str, DataFrame | int]) -> DataFrame:
-    """The 18 post-load checks: 4 row counts, 10 not-null, 2 foreign-key and 2 range checks."""
-    fact = star_tables["fact_sales"]
-    return union_all([
-        check_row_counts(star_tables, expected),
-        check_not_null(star_tables),
-        check_foreign_keys(fact, star_tables["dim_customers"], star_tables["dim_products"]),
-        check_ranges(fact),
-    ])
+    """The 18 post-load checks: 4 row counts, 10 not-null, 2 foreign-key and 2 range checks.
+
+    Each table is counted in one pass, so a fact that isn't written yet is built once.
+    """
+    def counts(one: DataFrame, table: str, checks: dict[tuple[str, str], Column], value: str = "actual") -> DataFrame:
+        """Turn a one-row aggregate into a row per (check, subject)."""
+        return one.select(F.inline(F.array(*[
+            F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), F.lit(subject).alias("subject"),
+                     (n if value == "actual" else F.lit(None)).cast("bigint").alias("actual"),
+                     (n if value == "expected" else F.lit(0)).cast("bigint").alias("expected"))
+            for (check, subject), n in checks.items()])))
+
+    frames = []
+    for name, table in star_tables.items():
+        required = DEFAULT_NOT_NULL.get(name, [])
+        conditions = {f"no_{c}": f"{c} IS NULL" for c in required}
+        checks = {("row_count", "*"): F.col("rows")} | {("not_null", c): F.col(f"no_{c}") for c in required}
+        if name == "fact_sales":
+            conditions |= {f"bad_{c}": condition for c, condition in OUT_OF_RANGE.items()}
+            checks |= {("range", c): F.col(f"bad_{c}") for c in OUT_OF_RANGE}
+            dims = _fact_dims(star_tables)
+            checks |= {("foreign_key", k): F.col(f"null_{k}") + F.col(f"orphaned_{k}") for k in dims}
+            one = _fact_counts(table, dims, conditions)
+        else:
+            one = table.agg(F.count(F.lit(1)).alias("rows"),
+                            *[F.count_if(F.expr(condition)).alias(c) for c, condition in conditions.items()])
+        frames.append(counts(one, name, checks))
+        # the expected count as a row of its own, so that tables need no join
+        wanted = expected[name]
+        wanted = (table.sparkSession.range(1).select(F.lit(wanted).alias("rows")) if isinstance(wanted, int)
+                  else wanted.agg(F.count(F.lit(1)).alias("rows")))
+        frames.append(counts(wanted, name, {("row_count", "*"): F.col("rows")}, "expected"))
+    rows = union_all(frames).groupBy("check_name", "table_name", "subject").agg(
+        F.sum("actual").alias("actual"), F.sum("expected").alias("expected"))
+    return rows.withColumn("status", F.when(F.col("actual") == F.col("expected"), PASS).otherwise(FAIL)).select(
+        "check_name", "table_name", "subject", "expected", "actual", "status")
 
 
 def quality_score(results: DataFrame) -> DataFrame:
@@ -296,24 +349,16 @@ def issue_counts(fact: DataFrame) -> DataFrame:
 
 def warehouse_audit(star_tables: dict[str, DataFrame]) -> DataFrame:
     """One row: table counts, NULL and orphaned keys, invalid quantities and prices, critical flag."""
-    fact = star_tables["fact_sales"]
-    metrics = []
-    for name in ("dim_customers", "dim_products", "dim_dates", "fact_sales"):
-        metrics.append(star_tables[name].agg(F.count(F.lit(1)).alias("v"))
-                       .select(F.lit(f"{name}_count").alias("m"), "v"))
-    f = fact.agg(F.count_if(F.col("customer_key").isNull()).alias("null_customer_keys"),
-                 F.count_if(F.col("product_key").isNull()).alias("null_product_keys"),
-                 F.count_if(F.col("quantity") <= 0).alias("invalid_quantities"),
-                 F.count_if(F.col("unit_price") <= 0).alias("invalid_prices"))
-    metrics.append(_unpivot(f, ["null_customer_keys", "null_product_keys", "invalid_quantities",
-                                "invalid_prices"], "m", "v"))
-    metrics.append(_orphans(fact, star_tables["dim_customers"], "customer_key", False)
-                   .select(F.lit("orphaned_customer_refs").alias("m"), F.col("actual").alias("v")))
-    metrics.append(_orphans(fact, star_tables["dim_products"], "product_key", False)
-                   .select(F.lit("orphaned_product_refs").alias("m"), F.col("actual").alias("v")))
-    names = ["dim_customers_count", "dim_products_count", "dim_dates_count", "fact_sales_count",
-             "null_customer_keys", "null_product_keys", "orphaned_customer_refs",
-             "orphaned_product_refs", "invalid_quantities", "invalid_prices"]
+    one = _fact_counts(star_tables["fact_sales"], _fact_dims(star_tables),
+                       {"invalid_quantities": "quantity <= 0", "invalid_prices": "unit_price <= 0"})
+    found = {"fact_sales_count": "rows", "null_customer_keys": "null_customer_key", "null_product_keys": "null_product_key",
+             "orphaned_customer_refs": "orphaned_customer_key", "orphaned_product_refs": "orphaned_product_key",
+             "invalid_quantities": "invalid_quantities", "invalid_prices": "invalid_prices"}
+    metrics = [_unpivot(one.select(*[F.col(c).alias(n) for n, c in found.items()]), list(found), "m", "v")]
+    dims = ["dim_customers", "dim_products", "dim_dates"]
+    for name in dims:
+        metrics.append(star_tables[name].agg(F.count(F.lit(1)).alias("v")).select(F.lit(f"{name}_count").alias("m"), "v"))
+    names = [f"{name}_count" for name in dims] + list(found)
     one = union_all(metrics).agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).cast("bigint").alias(n)
                                    for n in names])
     issues = names[4:]

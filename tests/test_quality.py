@@ -30,6 +30,16 @@ def test_duplicate_rows_with_nulls(spark):
     assert (r.total_rows, r.duplicate_rows, r.duplicate_percentage, r.status) == (2, 1, 50.0, "WARN")
 
 
+def test_duplicate_rows_tell_rows_of_equal_hash_apart(spark):
+    # hashes skip NULLs, so the first two rows share one
+    rows = [(None, "x"), ("x", None), ("x", "y"), ("x", "y"), ("x", "y"), ("z", "y")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    assert df.selectExpr("xxhash64(a, b)").distinct().count() == 3
+    (r, empty) = checks.duplicate_rows({"t": df, "none": df.limit(0)}).collect()
+    assert (r.total_rows, r.duplicate_rows) == (6, 2)
+    assert (empty.total_rows, empty.duplicate_rows, empty.duplicate_percentage, empty.status) == (0, 0, 0.0, "PASS")
+
+
 def _fact(spark, rows):
     schema = "customer_key long, product_key long, quantity int, unit_price decimal(10,2)"
     return spark.createDataFrame(rows, schema)
@@ -55,6 +65,41 @@ def test_foreign_keys_count_nulls_and_unknown_keys(spark):
     assert got == {"customer_key": (2, "FAIL"), "product_key": (0, "PASS")}
 
 
+def _star_of(spark, fact_rows):
+    schema = "order_id long, customer_key long, product_key long, quantity int, unit_price decimal(10,2)"
+    return {
+        "dim_customers": spark.createDataFrame([(1, 10, "a@b.co"), (2, 20, None)], "customer_key long, customer_id long, email string"),
+        "dim_products": spark.createDataFrame([(1, 5, "cup", Decimal("2"))],
+                                              "product_key long, product_id long, product_name string, price decimal(10,2)"),
+        "dim_dates": spark.range(3),
+        "fact_sales": spark.createDataFrame(fact_rows, schema),
+    }
+
+
+def test_suite_counts_every_check_in_one_pass(spark):
+    price = Decimal("2")
+    tables = _star_of(spark, [(1, 1, 1, 1, price), (1, 9, 1, -1, price), (2, None, 1, 1, Decimal("0")), (3, None, None, 1, None)])
+    suite = checks.quality_suite(tables, {"dim_customers": 2, "dim_products": tables["dim_products"], "dim_dates": 4, "fact_sales": 4})
+    got = {(r.check_name, r.table_name, r.subject): (r.expected, r.actual, r.status) for r in suite.collect()}
+    failed = {k: v[1] for k, v in got.items() if v[2] == "FAIL"}
+    assert len(got) == 18
+    assert failed == {
+        ("row_count", "dim_dates", "*"): 3, ("not_null", "dim_customers", "email"): 1,
+        ("not_null", "fact_sales", "customer_key"): 2, ("not_null", "fact_sales", "product_key"): 1,
+        ("not_null", "fact_sales", "unit_price"): 1, ("foreign_key", "fact_sales", "customer_key"): 3,
+        ("foreign_key", "fact_sales", "product_key"): 1, ("range", "fact_sales", "quantity"): 1,
+        ("range", "fact_sales", "unit_price"): 1}
+    (audit,) = checks.warehouse_audit(tables).collect()
+    assert (audit.null_customer_keys, audit.orphaned_customer_refs, audit.null_product_keys, audit.orphaned_product_refs) == (2, 1, 1, 0)
+
+
+def test_suite_of_an_empty_fact(spark):
+    tables = _star_of(spark, [])
+    suite = checks.quality_suite(tables, {"dim_customers": 2, "dim_products": 1, "dim_dates": 3, "fact_sales": 0}).collect()
+    assert {(r.table_name, r.subject) for r in suite if r.status == "FAIL"} == {("dim_customers", "email")}
+    assert all(r.actual == 0 for r in suite if r.table_name == "fact_sales")
+
+
 def test_unique_keys_and_score(spark):
     t = spark.createDataFrame([(1,), (1,), (None,), (2,)], "k long")
     (r,) = checks.check_unique_keys({"t": t}, {"t": ["k"]}).collect()
