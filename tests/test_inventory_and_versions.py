@@ -72,6 +72,21 @@ def test_upsert_publishes_versions(spark, scratch):
         (1, "delivered"), (2, "pending")]
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    t = lambda d: dt.datetime(2024, 1, d)
+    table = f"{scratch}/lines"
+    folders = lambda listed: {r.bucket: r.folder for r in spark.read.parquet(listed).collect()}
+    upsert_into(spark, table, _lines(spark, []), "b0", span=10)
+    assert read_current(spark, table).count() == 0
+    first = folders(upsert_into(spark, table, _lines(spark, [
+        (5, 1, "pending", t(1)), (9, 1, "pending", t(1)), (15, 1, "pending", t(1)), (None, 1, "lost", t(1))]), "b1", span=10))
+    second = folders(upsert_into(spark, table, _lines(spark, [(9, 1, "shipped", t(2)), (31, 1, "pending", t(2))]), "b2", span=10))
+    assert {b for b in second if second[b] != first.get(b)} == {0, 3}
+    assert upsert_into(spark, table, _lines(spark, []), "b3", span=10)
+    got = {(r.order_id, r.status) for r in read_current(spark, table).collect()}
+    assert got == {(5, "pending"), (9, "shipped"), (15, "pending"), (31, "pending"), (None, "lost")}
+
+
 def test_change_stats_against_brute_force(spark):
     before = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, None)], "order_id long, line_number int, v string")
     after = spark.createDataFrame([(1, 1, "a"), (1, 2, "c"), (3, 1, None), (2, 1, None)], "order_id long, line_number int, v string")
