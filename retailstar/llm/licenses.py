@@ -3,8 +3,8 @@
 An Aho-Corasick automaton looks for all notice phrases and for the identifier
 tag in one pass over each text. What follows a tag is a licence expression,
 such as ``(MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0``;
-a shunting-yard parser turns it into postfix order and evaluates which sets of
-licences satisfy it.
+a shunting-yard parser turns it into postfix order and evaluates which licences
+it names and how they combine.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ IDENTIFIER_TAG = "spdx license identifier"
 FAMILIES = {"gpl-": "gpl", "lgpl-": "lgpl", "agpl-": "agpl", "apache-": "apache", "cc-by-": "cc-by", "mit": "mit",
             "bsd-": "bsd", "mpl-": "mpl", "cc0-": "cc0", "isc": "isc"}
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-# An expression allowing more sets than this is reported by its licences alone.
-MOST_CHOICES = 256
 
 # Words are runs of letters and digits; every byte beyond ASCII counts as a letter.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -48,30 +46,36 @@ def parse(expression: str) -> list[str] | None:
     Reading stops before the first symbol that cannot continue a complete
     expression, since a tag's line often ends in a comment mark or a sentence.
     """
-    output, operators, expects_licence, complete = [], [], True, None
+    output, operators, expects_licence, depth = [], [], True, 0
+    complete = None  # how much of the output, and which operators, make up the last complete expression
     for symbol in _SYMBOL.findall(expression.lower()):
         if symbol == "(" and expects_licence:
             operators.append(symbol)
+            depth += 1
         elif symbol in PRECEDENCE and not expects_licence:
             while operators and PRECEDENCE.get(operators[-1], 0) >= PRECEDENCE[symbol]:
                 output.append(operators.pop())
             operators.append(symbol)
             expects_licence = True
-        elif symbol == ")" and not expects_licence and "(" in operators:
+        elif symbol == ")" and not expects_licence and depth:
             while (top := operators.pop()) != "(":
                 output.append(top)
+            depth -= 1
         elif symbol not in PRECEDENCE and symbol not in "()" and expects_licence:
             output.append(symbol.rstrip(".:-"))
             expects_licence = False
         else:
             break
-        if not expects_licence and "(" not in operators:
-            complete = output + operators[::-1]
-    return complete
+        if not expects_licence and not depth:
+            complete = len(output), operators[::-1]
+    return complete and output[:complete[0]] + complete[1]
 
 
 def choices(postfix: list[str]) -> set[frozenset[str]]:
-    """The sets of licences of which any one satisfies the expression."""
+    """The sets of licences of which any one satisfies the expression.
+
+    Their number can double with every "or", so a scan evaluates expressions by ``combine``.
+    """
     stack: list[set[frozenset[str]]] = []
     for symbol in postfix:
         if symbol not in PRECEDENCE:
@@ -83,13 +87,46 @@ def choices(postfix: list[str]) -> set[frozenset[str]]:
         elif symbol == "with":
             joined = {frozenset(f"{a} with {b}" for a in x for b in y) for x in left for y in right}
         else:
-            if len(left) * len(right) > MOST_CHOICES:
-                left, right = ({frozenset().union(*side)} for side in (left, right))
             joined = {x | y for x in left for y in right}
         stack.append(joined)
     return stack[0]
 
 
+def combine(postfix: list[str]) -> tuple[str, set[str]]:
+    """The expression in a normal form, and the licences that it names, with their exceptions.
+
+    In the normal form, alternatives and joint licences are distinct and
+    sorted, and only an inner group has brackets.
+    """
+    stack: list[tuple[str, set[str], set[str]]] = []  # operator, what it joins, licences
+
+    def written(operator: str, parts: set[str]) -> str:
+        return f" {operator.upper()} ".join(sorted(parts))
+
+    def joined_by(operator: str, side: tuple[str, set[str], set[str]]) -> set[str]:
+        own, parts, _ = side
+        return parts if own == operator or len(parts) == 1 else {f"({written(own, parts)})"}
+
+    for symbol in postfix:
+        if symbol not in PRECEDENCE:
+            stack.append(("", {symbol}, {symbol}))
+            continue
+        right, left = stack.pop(), stack.pop()
+        if symbol == "with":
+            (exception,) = joined_by(symbol, right)
+            (licence,) = joined_by(symbol, left)
+            stack.append(("", {f"{licence} with {exception}"}, {f"{name} with {exception}" for name in left[2]}))
+            continue
+        # the smaller side joins the greater one, so that long lists take time in proportion to their length
+        both = [sorted(pair, key=len) for pair in (
+            (joined_by(symbol, left), joined_by(symbol, right)), (left[2], right[2]))]
+        for less, more in both:
+            more |= less
+        stack.append((symbol, both[0][1], both[1][1]))
+    operator, parts, licences = stack[0]
+    return written(operator, parts), licences
+
+
 def family(licence: str) -> str:
     """The label of a licence identifier: its family, or the identifier itself; exceptions don't change it."""
     name = licence.split(" with ")[0]
@@ -141,9 +178,9 @@ def scan(text: str) -> Scan:
     for found in _TAG.findall(text) if tagged else ():
         postfix = parse(found)
         if postfix:
-            sets = choices(postfix)
-            expressions.append(" OR ".join(sorted(" AND ".join(sorted(s)) for s in sets)))
-            labels |= {family(licence) for s in sets for licence in s}
+            expression, licences = combine(postfix)
+            expressions.append(expression)
+            labels |= {family(licence) for licence in licences}
     score = 1.0 if expressions else 0.9 if places else 0.5 if tagged else 0.0
     return Scan(len(words), places, sorted(base), sorted(labels), expressions, score)
 

@@ -16,7 +16,7 @@ from retailstar.llm import elias_fano
 from retailstar.llm.bpe import encode_and_decode
 from retailstar.llm.importance import SMOOTHING, _features, gumbel_top_k, log_weights, resample
 from retailstar.llm.language import identify, identify_documents, train
-from retailstar.llm.licenses import choices, parse, scan, scan_licenses
+from retailstar.llm.licenses import choices, combine, parse, scan, scan_licenses
 from retailstar.llm.templates import find_questions
 from retailstar.llm.token_files import token_file_digests
 
@@ -82,6 +82,26 @@ def test_licence_expressions():
     assert parse("AND") is None and parse("") is None and parse("(MIT") is None
 
 
+def test_licence_expressions_keep_their_alternatives():
+    # made-up expressions: nine pairs of alternatives allow 512 sets of licences
+    pairs = " AND ".join(f"(A-{i} OR B-{i})" for i in range(9))
+    assert len(choices(parse(pairs))) == 512
+    text, licences = combine(parse(pairs))
+    assert text == " AND ".join(f"(a-{i} OR b-{i})" for i in range(9)) and len(licences) == 18
+    many = " or ".join(f"l-{i}" for i in range(50_000))
+    assert len(combine(parse(many))[1]) == 50_000
+    for expression in ("MIT OR (ISC OR MIT)", "(MIT OR ISC) WITH x AND BSD-3-Clause", "a and (b or c and d) or a", "((MIT))"):
+        text, licences = combine(parse(expression))
+        # the normal form means the same, and stays as it is
+        assert licences == set().union(*choices(parse(expression)))
+        assert choices(parse(text)) == choices(parse(expression)) and combine(parse(text))[0] == text
+    assert scan("SPDX-License-Identifier: " + pairs).expressions == [combine(parse(pairs))[0]]
+
+
+def test_no_documents_to_scan(spark):
+    assert scan_licenses(spark.createDataFrame([], "doc_id bigint, text string, score string")).count() == 0
+
+
 def test_licence_places_equal_a_plain_search(spark):
     texts = ["MIT license. The Apache-License! apache license", "gnu general public license cc by", None, "",
              "summit license", "SPDX-License-Identifier: BSD-3-Clause", "é" * 9 + " mit license mit license"]
