@@ -37,11 +37,21 @@ def _fits(value: Column, json_type: Column) -> Column:
 
 
 def _one_per_id(df: DataFrame, rest: list[str], count: str) -> DataFrame:
-    """The earliest row of each identifier, and how many there are; rows without identifier stay apart."""
-    return (df.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", *rest)).alias("x"), F.count("*").alias(count))
+    """The earliest row of each identifier, and how many there are."""
+    usable = df.where("conv_id is not null and call_id is not null")
+    return (usable.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", *rest)).alias("x"), F.count("*").alias(count))
             .select("conv_id", "call_id", "x.*", count))
 
 
+def _left_over(df: DataFrame, rest: list[str], first: DataFrame, count: str, repeated: str) -> DataFrame:
+    """The different rows that no link covers, with their ``error``: those without identifier and later ones of a repeated one."""
+    again = first.where(F.col(count) > 1).select("conv_id", "call_id", F.struct("turn", *rest).alias("first"))
+    later = df.join(again, ["conv_id", "call_id"]).where(~F.struct("turn", *rest).eqNullSafe(F.col("first"))).drop("first")
+    nameless = df.where("conv_id is null or call_id is null")
+    return (later.withColumn("error", F.lit(repeated)).unionByName(nameless.withColumn("error", F.lit("no identifier")))
+            .distinct())
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id``, ``level``: how many calls come before one in its chain; null in and behind a cycle.
 
@@ -73,7 +83,7 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row per call identifier of a conversation, with its result.
+    """One row per call identifier of a conversation, with its result, and one for each row that can't be linked.
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON text), after (the
     call it waits for, or null). ``results``: conv_id, turn, call_id, content.
@@ -82,14 +92,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     Returns conv_id, call_id, level and turn (sorting by them puts every call
     behind those it waits for), errors (sorted, empty if the link is sound) and
     message (canonical JSON: sorted keys, no blanks, null fields left out). Of
-    repeated identifiers the earliest turn counts and the rest is reported.
-    Results without a call are returned with a null level. Rows without
-    conversation or identifier can't be linked and are left out.
+    repeated identifiers the earliest turn is linked. Every other different call
+    or result of theirs, and every one without conversation or identifier, is
+    a row of its own with an error. Those rows and results without a call have
+    a null level. Exact copies give one row.
     """
-    usable = "conv_id is not null and call_id is not null"
-    asked = _one_per_id(calls.where(usable).select("conv_id", "turn", "call_id", "name", "arguments", "after"),
-                        ["name", "arguments", "after"], "n_calls")
-    given = _one_per_id(results.where(usable).select("conv_id", "turn", "call_id", "content"), ["content"], "n_results")
+    calls = calls.select("conv_id", "turn", "call_id", "name", "arguments", "after")
+    results = results.select("conv_id", "turn", "call_id", "content")
+    asked = _one_per_id(calls, ["name", "arguments", "after"], "n_calls")
+    given = _one_per_id(results, ["content"], "n_results")
+    left_over = (_left_over(calls, ["name", "arguments", "after"], asked, "n_calls", "repeated call")
+                 .withColumn("content", F.lit(None).cast("string")).unionByName(
+                     _left_over(results, ["content"], given, "n_results", "repeated result"), allowMissingColumns=True))
     given = given.withColumnRenamed("turn", "result_turn")
     tools = (parameters.where("tool is not null").groupBy(F.col("tool").alias("name"))
              .agg(F.collect_set(F.struct("parameter", "type", "required")).alias("accepts")))
@@ -125,5 +139,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     # a variant's object fields are kept in the order of their names
     message = F.to_json(F.struct(
         F.col("value").alias("arguments"), F.col("call_id").alias("id"), F.col("name"), F.col("content").alias("result")))
-    return linked.select("conv_id", "call_id", "level", F.coalesce("turn", "result_turn").alias("turn"),
+    rows = linked.select("conv_id", "call_id", "level", F.coalesce("turn", "result_turn").alias("turn"),
                          F.sort_array(errors).alias("errors"), message.alias("message"))
+    return rows.unionByName(left_over.withColumn("value", value).select(
+        "conv_id", "call_id", F.lit(None).cast("bigint").alias("level"), "turn", F.array("error").alias("errors"),
+        message.alias("message")))

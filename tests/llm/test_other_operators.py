@@ -118,8 +118,9 @@ def test_tool_calls(spark):
     parameters = spark.createDataFrame([("add", "x", "integer", True), ("add", "y", "number", True)],
                                        "tool string, parameter string, type string, required boolean")
     linked = link_tool_calls(calls, results, parameters)
-    found = {(r.conv_id, r.call_id): r for r in linked.collect()}
-    assert len(found) == 6
+    rows = linked.collect()
+    found = {(r.conv_id, r.call_id): r for r in rows if (r.conv_id, r.call_id, r.turn) not in ((1, "a", 9), (None, "z", 1))}
+    assert len(rows) == 8 and len(found) == 6
     assert (found[1, "a"].level, found[1, "b"].level, found[1, "c"].level, found[2, "p"].level) == (0, 1, 2, None)
     assert found[1, "a"].message == '{"arguments":{"x":1,"y":1},"id":"a","name":"add","result":"2"}'
     assert found[1, "a"].errors == ["repeated call"] and found[1, "b"].errors == ["wrong type: x"]
@@ -129,6 +130,23 @@ def test_tool_calls(spark):
     assert link_tool_calls(calls.where("false"), results.where("false"), parameters).count() == 0
 
 
+def test_tool_calls_that_cannot_be_linked_are_returned(spark):
+    call = (1, 1, "a", "add", "{}", None)
+    calls = spark.createDataFrame([call, call, (1, 3, "a", "add", '{"x":2}', None), (1, 3, "a", "add", '{"x":2}', None),
+                                   (1, None, None, "add", "{}", None)],
+                                  "conv_id bigint, turn int, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([(1, 2, "a", "one"), (1, 4, "a", "two"), (1, 5, None, None), (None, 2, "a", "three")],
+                                    "conv_id bigint, turn int, call_id string, content string")
+    parameters = spark.createDataFrame([("add", "x", "integer", False)],
+                                       "tool string, parameter string, type string, required boolean")
+    rows = link_tool_calls(calls, results, parameters).collect()
+    assert sorted((tuple(r.errors), r.message) for r in rows) == [
+        (("no identifier",), '{"arguments":{},"name":"add"}'), (("no identifier",), '{"id":"a","result":"three"}'),
+        (("no identifier",), "{}"), (("repeated call",), '{"arguments":{"x":2},"id":"a","name":"add"}'),
+        (("repeated call", "repeated result"), '{"arguments":{},"id":"a","name":"add","result":"one"}'),
+        (("repeated result",), '{"id":"a","result":"two"}')]
+
+
 def test_profiles_never_understate_what_texts_share():
     import numpy as np
 
