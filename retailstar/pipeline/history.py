@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.text import ntz
@@ -158,42 +158,31 @@ def load_lineage(raw: dict[str, DataFrame]) -> DataFrame:
     """Per landed file of each feed: rows read, rows kept by cleaning, and fact rows produced.
 
     ``raw`` maps feed labels (customers, products, orders, payments) to the
-    landed feeds. Each feed is parsed once and counted per file, with the
-    cleaner's keep rule counted beside the total. A kept line makes one fact
+    landed feeds. Each feed is parsed once and counted per order and file, with
+    the cleaner's keep rule counted beside the total. A kept line makes one fact
     row per kept payment of its order (one when there is none), and a kept
-    payment one per kept line of its order, so fact rows come from per-order
-    counts without building the fan-out join.
+    payment one per kept line of its order, so fact rows come from those counts
+    without building the fan-out join. An order meets its counts as one row per
+    file, however many rows it has.
     """
-    from retailstar.operators.cleaning import CLEANERS, PARSERS, keep_rule
+    from retailstar.operators.cleaning import PARSERS, keep_rule
     from retailstar.schemas import FEED_LABELS
 
     entity = {label: name for name, label in FEED_LABELS.items()}
-    parts = []
-    for label, df in raw.items():
-        name = entity[label]
-        keep = keep_rule(name)
-        parts.append(PARSERS[name](df).groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("rows_read"), F.count_if(keep).alias("rows_kept"),
-            F.lit(None).cast("bigint").alias("fact_rows"))
-            .select(F.lit(label).alias("source"), "*"))
-    lines, pays = CLEANERS["order_lines"](raw["orders"]), CLEANERS["payments"](raw["payments"])
-    pays_per_order = pays.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
-    lines_per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
-    line_facts = (lines.select("order_id", "source_file").join(pays_per_order, "order_id", "left")
-                  .groupBy("source_file").agg(F.sum(F.coalesce(F.col("k"), F.lit(1))).alias("fact_rows")))
-    pay_facts = (pays.select("order_id", "source_file").join(lines_per_order, "order_id")
-                 .groupBy("source_file").agg(F.sum("k").alias("fact_rows")))
-    none = F.lit(None).cast("bigint")
-    parts.append(line_facts.select(F.lit("orders").alias("source"), "source_file", none.alias("rows_read"),
-                                   none.alias("rows_kept"), "fact_rows"))
-    parts.append(pay_facts.select(F.lit("payments").alias("source"), "source_file", none.alias("rows_read"),
-                                  none.alias("rows_kept"), "fact_rows"))
-    agg = union_all(parts).groupBy("source", "source_file").agg(
-        F.sum("rows_read").alias("rows_read"), F.sum("rows_kept").alias("rows_kept"),
-        F.sum("fact_rows").alias("fact_rows"))
-    with_facts = F.col("source").isin("orders", "payments")
-    return agg.filter(F.col("rows_read").isNotNull()).select(
-        "source", "source_file", F.col("rows_read").cast("bigint").alias("rows_read"),
-        F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept"),
-        F.when(with_facts, F.coalesce("fact_rows", F.lit(0))).cast("bigint").alias("fact_rows"),
-    )
+    with_facts = ("orders", "payments")
+    rows = union_all([PARSERS[entity[label]](df).select(
+        F.lit(label).alias("source"), "source_file", keep_rule(entity[label]).alias("kept"),
+        (F.col("order_id") if label in with_facts else F.lit(None)).cast("bigint").alias("order_id"))
+        for label, df in raw.items()])
+    counts = rows.groupBy("order_id", "source", "source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if("kept").alias("rows_kept"))
+
+    def of_order(label: str) -> Column:
+        """Kept rows of the order in the other feed; rows without an order id meet none."""
+        kept = F.sum(F.when(F.col("source") == label, F.col("rows_kept")).otherwise(0)).over(Window.partitionBy("order_id"))
+        return F.when(F.col("order_id").isNull(), 0).otherwise(kept)
+
+    partners = F.when(F.col("source") == "orders", F.greatest(of_order("payments"), F.lit(1))).when(
+        F.col("source") == "payments", of_order("orders"))
+    return (counts.withColumn("fact_rows", F.col("rows_kept") * partners).groupBy("source", "source_file")
+            .agg(*[F.sum(c).alias(c) for c in ("rows_read", "rows_kept", "fact_rows")]))

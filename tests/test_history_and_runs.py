@@ -68,3 +68,22 @@ def test_daily_run_stops_at_a_failed_gate(spark, scratch, data_dir):
     assert steps[0].step == "check_data_freshness" and steps[0].status == "success"
     assert steps[-1].status in ("failed", "success")
     assert all(s.run_id == 7 for s in steps)
+
+
+def test_lineage_counts_the_fact_rows_of_each_file(spark):
+    from retailstar.pipeline.history import load_lineage
+    from test_keys_and_star import feed
+
+    # made-up rows: order 1 has two lines and two payments, order 2 no payment, order 3 no line
+    line = lambda order, number, file: {"order_id": order, "line_number": number, "customer_id": 1, "product_id": 1, "quantity": "1",
+                                        "order_date": dt.date(2024, 1, 1), "order_status": "pending", "source_file": file}
+    payment = lambda number, order, file: {"payment_id": number, "order_id": order, "amount": "5.00", "payment_method": "paypal",
+                                           "payment_date": dt.date(2024, 1, 2), "payment_status": "completed", "source_file": file}
+    found = load_lineage({
+        "customers": feed(spark, "customers", [{"customer_id": 1, "source_file": "c1"}]),
+        "orders": feed(spark, "order_lines", [line(1, 1, "o1"), line(1, 2, "o2"), line(2, 1, "o2")]),
+        "payments": feed(spark, "payments", [payment(1, 1, "p1"), payment(2, 1, "p1"), payment(3, 3, "p2")]),
+    }).collect()
+    assert {(r.source, r.source_file): (r.rows_read, r.fact_rows) for r in found} == {
+        ("customers", "c1"): (1, None), ("orders", "o1"): (1, 2), ("orders", "o2"): (2, 3),
+        ("payments", "p1"): (2, 4), ("payments", "p2"): (1, 0)}
