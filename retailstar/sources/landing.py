@@ -14,28 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 LISTING = "file_path string, source string, size_bytes bigint, modified_at timestamp_ntz"
 
 
-def list_landed_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def list_landed_files(spark: SparkSession, root: str, pattern: str = "*", source: str | None = None) -> DataFrame:
     """``file_path, source, size_bytes, modified_at`` for every file at any depth below ``root``.
 
     ``file_path`` is the path below ``root`` exactly as named, ``source`` its
     first folder ('' for a file that lies in none) and ``modified_at`` is in
     UTC. Hidden and empty files are listed too, which Spark's own file sources
-    would skip. ``pattern`` is a glob on the file name. One row per file passes
-    through the driver, as in Spark's own file index.
+    would skip. ``pattern`` is a glob on the file name; with ``source`` only that
+    folder is walked. One row per file passes through the driver, as in Spark's
+    own file index.
     """
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(root)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    above = len(fs.getFileStatus(folder).getPath().toUri().getPath().rstrip("/")) + 1
-    name = jvm.org.apache.hadoop.fs.GlobPattern(pattern)
-    files, rows = fs.listFiles(folder, True), []
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath().toUri().getPath()
-        if pattern == "*" or name.matches(path.rsplit("/", 1)[-1]):
-            modified = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=status.getModificationTime())
-            path = path[above:]
-            rows.append((path, path.split("/")[0] if "/" in path else "", status.getLen(), modified))
+    name_pattern = jvm.org.apache.hadoop.fs.GlobPattern(pattern)
+    # listFiles() would also look up each file's owner and permissions, on a local disk by starting a process
+    below, rows = [("", folder)], []
+    while below:
+        prefix, at = below.pop()
+        for status in fs.listStatus(at):
+            where = status.getPath()
+            name = where.getName()
+            if not prefix and source not in (None, name):
+                continue
+            if status.isDirectory():
+                below.append((f"{prefix}{name}/", where))
+            elif pattern == "*" or name_pattern.matches(name):
+                modified = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=status.getModificationTime())
+                rows.append((prefix + name, prefix.split("/")[0], status.getLen(), modified))
     return spark.createDataFrame(rows, LISTING)
 
 

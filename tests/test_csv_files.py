@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -27,6 +28,14 @@ def test_every_file_is_listed_as_named(spark, scratch):
     assert [r.file_path for r in list_landed_files(spark, scratch, "*.csv").where("source = 'orders'").collect()] == ["orders/2024/a b.csv"]
 
 
+def test_listing_many_files_starts_no_process_for_each(spark, scratch):
+    for i in range(1500):
+        land(scratch, f"orders/{i % 7}/{i}.csv", "1")
+    began = time.monotonic()
+    assert list_landed_files(spark, scratch).count() == 1500
+    assert time.monotonic() - began < 10
+
+
 def test_values_follow_their_own_files_header(spark, scratch):
     land(scratch, "customers/a +1%.csv", 'customer_id,email,city,registration_date\r\n1,a@b.co,"Li""ma, ""\nnorth",2024-01-02\r\n2, N/A ,NA\r\n')
     land(scratch, "customers/[b].csv", '﻿"note","email","customer_id","zip_code"\n"x","c@d.co","3","00123"\n"y","","4"\n"y","","4"\n')
