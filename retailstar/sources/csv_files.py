@@ -87,5 +87,5 @@ def import_csv_feed(spark: SparkSession, entity: str, root: str, source: str,
     """All files of one source below a landing folder as one typed feed."""
     from retailstar.sources.landing import list_landed_files
 
-    files = list_landed_files(spark, root).where(F.col("source") == source).orderBy("file_path")
+    files = list_landed_files(spark, root, source=source).where(F.col("source") == source).orderBy("file_path")
     return read_csv_files(spark, entity, root, [r["file_path"] for r in files.select("file_path").collect()], required)

@@ -6,6 +6,7 @@ import time
 
 import pytest
 
+from retailstar.sources import landing
 from retailstar.sources.csv_files import import_csv_feed
 from retailstar.sources.landing import list_landed_files
 
@@ -36,6 +37,16 @@ def test_listing_many_files_starts_no_process_for_each(spark, scratch):
     assert time.monotonic() - began < 10
 
 
+def test_an_import_walks_only_its_sources_folder(spark, scratch, monkeypatch):
+    land(scratch, "customers/2024/a.csv", "customer_id,email\n1,a@b.co\n")
+    land(scratch, "orders/2024/b.csv", "order_id\n1\n")
+    land(scratch, "customers.csv", "customer_id,email\n2,c@d.co\n")
+    listed = []
+    monkeypatch.setattr(landing, "list_landed_files", lambda *a, **k: listed.append(list_landed_files(*a, **k)) or listed[-1])
+    assert [r.customer_id for r in import_csv_feed(spark, "customers", scratch, "customers").collect()] == [1]
+    assert [r.file_path for r in listed[0].collect()] == ["customers/2024/a.csv"]
+
+
 def test_values_follow_their_own_files_header(spark, scratch):
     land(scratch, "customers/a +1%.csv", 'customer_id,email,city,registration_date\r\n1,a@b.co,"Li""ma, ""\nnorth",2024-01-02\r\n2, N/A ,NA\r\n')
     land(scratch, "customers/[b].csv", '﻿"note","email","customer_id","zip_code"\n"x","c@d.co","3","00123"\n"y","","4"\n"y","","4"\n')
