@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from retailstar.operators.inventory import inventory_ledger, inventory_valuation, movements
 from retailstar.operators.versions import latest_versions, merge_batch, table_change_stats, upsert_into, read_current
@@ -118,3 +119,11 @@ def test_change_stats_since_equals_snapshot_comparison(spark, data_dir):
     before = latest_versions(rows.filter(rows.ingested_at < cutoff))
     after = latest_versions(rows)
     assert change_stats_since(rows, cutoff).collect() == table_change_stats(before, after).collect()
+
+
+def test_a_merge_in_the_stored_layout_shuffles_once(spark):
+    t = lambda day: dt.datetime(2024, 1, day)
+    old, new = _lines(spark, [(1, 1, "pending", t(1)), (12, 1, "pending", t(1))]), _lines(spark, [(1, 1, "shipped", t(2)), (1, 1, "shipped", t(2))])
+    merged = merge_batch(old, new, {"_bucket": F.floor(F.col("order_id") / 10), "_piece": F.col("order_id") % 2})
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(merged.drop("_bucket", "_piece").collect()) == sorted(merge_batch(old, new).collect())
