@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retailstar.llm.batches import map_batches
 from retailstar.llm.components import connected_components
 from retailstar.llm.near_duplicates import near_duplicate_classes
 from retailstar.llm.page_text import blocks, extract_text, labelled_pages, train
@@ -167,3 +168,16 @@ def test_profiles_never_understate_what_texts_share():
                 assert np.minimum(shares[i], shares[j]).sum() >= shared - 1e-6
         assert not shares[2].any()
     assert np.isinf(shares).any()
+
+
+def test_long_texts_come_in_batches_of_limited_size(spark):
+    def sizes(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "bytes"])
+
+    texts = spark.range(0, 300, 1, 1).select(F.expr("repeat('word ', 20000)").alias("text"))
+    found = map_batches(texts, sizes, "n bigint, bytes bigint").collect()
+    assert sum(r.n for r in found) == 300
+    assert max(r.bytes for r in found) < 5_000_000
