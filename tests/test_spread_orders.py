@@ -15,7 +15,7 @@ def test_more_lines_make_more_parts_with_the_same_results(spark, scratch, monkey
     for name, rows in (("customers", [CUSTOMER]), ("products", [PRODUCT, {**PRODUCT, "product_id": 2}]),
                        ("order_lines", lines), ("payments", payments)):
         feed(spark, name, rows).write.parquet(f"{scratch}/{name}.parquet")
-    for report in (runs.top_products_by_quantity, runs.monthly_revenue):
+    for report in (runs.top_products_by_quantity, runs.top_products_by_revenue, runs.monthly_revenue):
         monkeypatch.undo()
         expected = report(spark, scratch).collect()
         monkeypatch.setattr(fact, "LINES_PER_TASK", 2, raising=False)
