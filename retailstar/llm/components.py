@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailstar.session import new_work_dir
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared folder and read back, which cuts their lineage for good."""
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
@@ -23,8 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     its least node. The number of passes grows with the logarithm of the
     longest chain of links, and a node's links are only ever aggregated.
     """
-    links = _kept(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                  "links")
+    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                   "links")
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
                  .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct())
-        small = _kept(small, "links")
+        small = stored(small, "links")
         # done when no node is both the end of one link and the start of another, and none has two ends
         ends = small.groupBy("a").count().where("count > 1").select("a")
         open_ = small.select(F.col("b").alias("a")).join(small.select("a"), "a", "left_semi").unionByName(ends)

@@ -12,7 +12,11 @@ texts that still belong to different groups are then held against each other,
 first by short profiles: the weight that a text's features have in each of 128
 parts of the feature space. The lesser weights of each part add up to at least
 what two texts share, so profiles rule out most pairs, and never a similar one.
-No link is lost and no group is expanded into all its pairs.
+
+In large buckets of texts that are alike, but not all like the first one, most
+pairs would pass. There each text is first compared with only the likeliest of
+some others, which joins nearly all such texts into one group. No link is lost
+and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.batches import map_batches, slices, texts_of
-from retailstar.llm.components import connected_components
+from retailstar.llm.components import connected_components, stored
 from retailstar.llm.word_codes import Codes, grouped, mix, ngram_owner, ngrams, words_of
 from retailstar.session import new_work_dir
 
@@ -39,6 +43,8 @@ BANDS, ROWS = 14, 5  # texts of similarity 0.8 meet in a bucket with probability
 FREQUENCY_BUCKETS = 1 << 20
 PROFILE = 128  # parts of the feature space, a power of two
 BLOCK = 500  # texts on either side of one comparison of profiles, which bounds its memory
+MANY = 20  # texts outside a bucket's largest group from which on they are first joined by their likeliest pairs
+DRAWS = 2  # times that this is done at most, each time among other texts
 SLICE = 2_000_000  # bytes of text handled at once
 CHUNK = 60_000  # features sampled at once, so that the arrays stay in the processor's cache
 
@@ -175,12 +181,16 @@ def _signed(docs: DataFrame, rarity) -> DataFrame:
                        "key bigint, print string, bands array<bigint>, weight double, profile binary")
 
 
-def _may_be_similar(placed: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+def _may_be_similar(placed: DataFrame, signed: DataFrame, least: float, draw: int | None = None) -> DataFrame:
     """Pairs (``a``, ``b``) of one bucket and different groups whose profiles allow a similarity of ``least``.
 
-    ``placed`` has each bucket's texts with their ``component`` and that of the
-    bucket's first text, ``lead``. Texts outside the first one's group are held
+    ``placed`` has each bucket's texts, ``b``, with their ``component`` and the
+    bucket's first text, ``a``. Texts outside the bucket's largest group are held
     against all others. A bucket's comparisons are dealt out in square blocks.
+
+    With ``draw``, only buckets with many such texts take part. Each of these
+    texts is held against one block of others, which ``draw`` selects, and gives
+    its likeliest pair at most, so pairs and work grow with the texts alone.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,26 +204,40 @@ def _may_be_similar(placed: DataFrame, signed: DataFrame, least: float) -> DataF
                 shares = np.frombuffer(b"".join(profile[start:end]), np.float16).reshape(-1, PROFILE).astype(np.float32)
                 others = start + np.flatnonzero(~asks[start:end])
                 theirs = shares[others - start]
+                left, right = [], []
                 for s in start + np.flatnonzero(asks[start:end]):
-                    most = np.minimum(theirs, shares[s - start]).sum(1)
+                    most, both = np.minimum(theirs, shares[s - start]).sum(1), weight[others] + weight[s]
                     # single precision errs by far less than a thousandth
-                    kept = others[(most * (1 + least) * 1.001 >= least * (weight[others] + weight[s]))
-                                  & (component[others] != component[s]) & (~stray[others] | (key[others] < key[s]))]
-                    if len(kept):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(key[kept], key[s])),
-                                                          pa.array(np.maximum(key[kept], key[s]))], names=["a", "b"])
+                    alike = (most * (1 + least) * 1.001 >= least * both) & (component[others] != component[s])
+                    if draw is None:
+                        kept = np.flatnonzero(alike & (~stray[others] | (key[others] < key[s])))
+                    else:
+                        kept = [np.argmax(np.where(alike, most / both, -1))] if alike.any() else []
+                    left.append(np.minimum(key[others[kept]], key[s]))
+                    right.append(np.maximum(key[others[kept]], key[s]))
+                if left:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))],
+                                                     names=["a", "b"])
 
     bucket = ["band", "bucket"]
-    placed = placed.withColumn("stray", F.expr("component != lead"))
-    blocks = (placed.groupBy(bucket).agg(F.count("*").alias("n"), F.count_if("stray").alias("strays")).where("strays > 0")
-              .select(*bucket, F.ceil(F.col("n") / BLOCK).alias("across"), F.ceil(F.col("strays") / BLOCK).alias("down")))
-    dealt = (placed.where("a != b").join(blocks, bucket)
+    blocks = (placed.groupBy(*bucket, "component").agg(F.count("*").alias("size"))
+              .groupBy(bucket).agg(F.sum("size").alias("n"), F.max(F.struct("size", "component")).alias("largest"))
+              .select(*bucket, F.col("largest.component").alias("main"), F.expr("n - largest.size").alias("strays"),
+                      F.ceil(F.col("n") / BLOCK).alias("across"))
+              .where(F.col("strays") > (0 if draw is None else MANY))
+              .withColumn("down", F.ceil(F.col("strays") / BLOCK)))
+    if draw is None:
+        places = """inline(concat(
+            transform(sequence(0L, down - 1), i -> struct(x AS x, i AS y, false AS asks)),
+            transform(filter(sequence(0L, across - 1), i -> stray), i -> struct(i AS x, y AS y, true AS asks))))"""
+    else:
+        places = "inline(transform(filter(array(false, true), i -> stray OR NOT i), i -> struct(x AS x, 0L AS y, i AS asks)))"
+    dealt = (placed.where("a != b").join(blocks, bucket).withColumn("stray", F.expr("component != main"))
              .join(signed.select(F.col("key").alias("b"), "weight", "profile"), "b")
-             .withColumn("x", F.expr("pmod(xxhash64(b), across)")).withColumn("y", F.expr("pmod(xxhash64(b), down)"))
+             .withColumn("x", F.expr(f"pmod(xxhash64(b, {draw or 0}), across)"))
+             .withColumn("y", F.expr("pmod(xxhash64(b), down)"))
              .select(*bucket, F.struct(F.col("b").alias("key"), "component", "stray", "weight", "profile").alias("text"),
-                     F.expr("""inline(concat(
-                         transform(sequence(0L, down - 1), i -> struct(x AS x, i AS y, false AS asks)),
-                         transform(filter(sequence(0L, across - 1), i -> stray), i -> struct(i AS x, y AS y, true AS asks))))""")))
+                     F.expr(places)))
     texts = dealt.groupBy(*bucket, "x", "y").agg(F.collect_list(F.struct("text.*", "asks")).alias("texts"))
     return map_batches(texts.select("texts"), run, "a bigint, b bigint").distinct()
 
@@ -235,6 +259,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFr
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(pa.array(kept))
         _codes.clear()
 
+    # only texts of a pair are moved; the others are left where they are as long as the pairs are few
+    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("key")), "key", "left_semi")
     joined = (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("right")), "b")
               .join(texts.select(F.col("key").alias("a"), F.col("text").alias("left")), "a")
               .select("a", "b", "left", "right"))
@@ -264,23 +290,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
      .select("key", F.posexplode("bands").alias("band", "bucket")).write.parquet(path))
     buckets = spark.read.parquet(path)
     shared = buckets.groupBy("band", "bucket").agg(F.min("key").alias("a"), F.count("*").alias("n")).where("n > 1")
-    members = buckets.join(shared.select("band", "bucket", "a"), ["band", "bucket"])
-    members = members.withColumnRenamed("key", "b")
-    path = new_work_dir(spark, "links")
-    _similar(members.where("a != b").select("a", "b").distinct(), texts, rarity, similarity).write.parquet(path)
-    links = spark.read.parquet(path)
-    groups = connected_components(links)
+    members = stored(buckets.withColumnRenamed("key", "b").join(shared.select("band", "bucket", "a"), ["band", "bucket"]),
+                     "members")
 
-    # texts that met in a bucket but are in different groups so far: all but the leader's group against the others
-    placed = members.join(groups.withColumnRenamed("node", "b"), "b", "left").withColumn(
-        "component", F.coalesce("component", "b"))
-    lead = groups.select(F.col("node").alias("a"), F.col("component").alias("lead"))
-    placed = placed.join(lead, "a", "left").withColumn("lead", F.coalesce("lead", "a"))
-    path = new_work_dir(spark, "links")
-    _similar(_may_be_similar(placed, signed, similarity), texts, rarity, similarity).write.parquet(path)
-    more = spark.read.parquet(path)
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(_similar(stored(pairs, "pairs"), texts, rarity, similarity), "links")
+
+    links = linked(members.where("a != b").select("a", "b").distinct())
+    groups = connected_components(links)
+    # texts that met in a bucket but are in different groups so far: likely pairs of large buckets, then all that are left
+    for draw in (*range(DRAWS), None):
+        placed = members.join(groups.withColumnRenamed("node", "b"), "b", "left").withColumn(
+            "component", F.coalesce("component", "b"))
+        more = linked(_may_be_similar(placed, signed, similarity, draw))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links)
     firsts = signed.join(copies, "print").select(F.col("key").alias("doc_id"), F.col("first").alias("copy_of"))
     return (firsts.join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
             .select("doc_id", F.coalesce("component", "copy_of").alias("class_id"), "copy_of"))

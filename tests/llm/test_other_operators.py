@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retailstar.llm import near_duplicates
 from retailstar.llm.batches import map_batches
 from retailstar.llm.components import connected_components
 from retailstar.llm.near_duplicates import near_duplicate_classes
@@ -40,6 +41,29 @@ def test_near_duplicate_classes(spark):
     assert near_duplicate_classes(docs.where("false")).count() == 0
 
 
+def test_pairs_compared_in_a_large_group_grow_with_its_texts(spark, monkeypatch):
+    rng = random.Random(5)
+    first = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(150)]
+    texts = []
+    for i in range(600):  # variants of one text, many of them less than 0.8 like each other
+        text = list(first)
+        for _ in range(2 + i % 2):
+            text[rng.randrange(150)] = rng.choice(first)
+        texts.append((i, " ".join(text)))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    compared, similar = [], near_duplicates._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    found = sorted(near_duplicate_classes(docs).collect())
+    assert sum(compared) < 15 * len(texts), compared
+    monkeypatch.setattr(near_duplicates, "DRAWS", 0)  # then all pairs that may be similar are compared
+    assert sorted(near_duplicate_classes(docs).collect()) == found
+
+
 def test_best_products_equal_a_full_comparison(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 0.3, (400, 12)).tolist()
