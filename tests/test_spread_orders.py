@@ -29,7 +29,7 @@ def test_more_lines_make_more_parts_with_the_same_results(spark, scratch, monkey
         assert expected[0]["total_orders" if "total_orders" in spread.columns else "order_count"] == 10
 
 
-@pytest.mark.parametrize("report", [runs.top_products_by_revenue, runs.orders_by_state])
+@pytest.mark.parametrize("report", [runs.top_products_by_revenue, runs.monthly_revenue, runs.orders_by_state])
 def test_lines_stream_past_a_large_dimension_unsorted(spark, scratch, monkeypatch, report):
     lines = [line(order) for order in range(1, 9)]
     lines += [line(order, product_id=order, customer_id=order, order_date=dt.date(2023, 2, 5)) for order in (9, 10)]
